@@ -19,6 +19,7 @@ ADAM_DECAYS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
 
 _TILE_ROWS = 192
+_ADAM_SLICE = 32_768
 
 
 class Layer(NamedTuple):
@@ -127,18 +128,22 @@ class Learner:
         return float(np.square(errors).mean())
 
     def _adam_step(self, gradient: np.ndarray, rate: float) -> None:
-        (values, first, second), (first_decay, second_decay) = self.state, ADAM_DECAYS
+        """Apply a gradient, using it up as scratch space. Slices that fit the processor's cache go one at a time."""
         self.steps += 1
-        first *= first_decay
-        first += (1 - first_decay) * gradient
-        second *= second_decay
-        second += (1 - second_decay) * np.square(gradient)
-        correction = (1 - second_decay**self.steps) ** 0.5
-        step = np.sqrt(second)
-        step += ADAM_EPSILON * correction
-        np.divide(first, step, out=step)
-        step *= rate * correction / (1 - first_decay**self.steps)
-        values -= step
+        # The moments are stored as plain decayed sums; these weights turn them into unbiased means.
+        first_weight, second_weight = ((1 - decay) / (1 - decay**self.steps) for decay in ADAM_DECAYS)
+        for start in range(0, len(gradient), _ADAM_SLICE):
+            step = gradient[start : start + _ADAM_SLICE]
+            values, first, second = self.state[:, start : start + _ADAM_SLICE]
+            first *= ADAM_DECAYS[0]
+            first += step
+            second *= ADAM_DECAYS[1]
+            second += np.square(step, out=step)
+            np.sqrt(second, out=step)
+            step += ADAM_EPSILON / second_weight**0.5
+            np.divide(first, step, out=step)
+            step *= rate * first_weight / second_weight**0.5
+            values -= step
 
 
 def network_of(widths: Sequence[int], values: np.ndarray) -> Network:

@@ -22,6 +22,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 from tabwright.runtime.session import ship_package
 
 FAN_IN = 16
+_CODEC = "lz4"
 
 PARTIAL_SCHEMA = StructType().add("key", LongType()).add("part", LongType()).add("payload", BinaryType())
 
@@ -100,11 +101,12 @@ def _merge_all(merge: Callable[[Any, Any], Any], partials: Iterator[Any]) -> Any
 
 
 def _partial_row(key: int, part: int, partial: Any) -> pa.RecordBatch:
-    payload = pickle.dumps(partial, pickle.HIGHEST_PROTOCOL)
+    """Partials are compressed, as histograms of small nodes are mostly zeros."""
+    payload = pa.compress(pickle.dumps(partial, pickle.HIGHEST_PROTOCOL), _CODEC, asbytes=True)
     return pa.record_batch({"key": [key], "part": [part], "payload": pa.array([payload], pa.binary())})
 
 
 def _in_order(rows: pa.Table) -> Iterator[tuple[int, Any]]:
     keys = rows["key"].to_numpy()
     for row in np.lexsort((rows["part"].to_numpy(), keys)):
-        yield int(keys[row]), pickle.loads(rows["payload"][row].as_buffer())
+        yield int(keys[row]), pickle.load(pa.input_stream(rows["payload"][row].as_buffer(), _CODEC))
