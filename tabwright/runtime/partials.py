@@ -6,10 +6,11 @@ always in partition order, so no task sees more than ``FAN_IN`` of a key and sum
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import cache, reduce
 from typing import Any
 
 import numpy as np
@@ -39,6 +40,7 @@ def emit_partials(df: DataFrame, summarize: Callable[[Batches], Iterable[tuple[i
     ship_package(df.sparkSession)
 
     def emit(batches: Batches) -> Batches:
+        _settle_worker()
         part = TaskContext.get().partitionId()
         for key, partial in summarize(batches):
             yield _partial_row(key, part, partial)
@@ -96,6 +98,12 @@ def fold_partitions(
     return _merge_all(merge, (partial for _, partial in collect_partials(partials)))
 
 
+@cache
+def _settle_worker() -> None:
+    """Spark collects garbage after every task. Exempting the loaded modules makes that cheap for short tasks."""
+    gc.freeze()
+
+
 def _merge_all(merge: Callable[[Any, Any], Any], partials: Iterator[Any]) -> Any:
     return reduce(merge, partials, next(partials, None))
 

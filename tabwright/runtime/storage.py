@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import closing
 from functools import cached_property
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -49,20 +51,13 @@ class Folder:
         return self.path(name)
 
     def read_bytes(self, name: str) -> bytes:
-        stream = self._file_system.open(self._hadoop_path(name))
-        try:
+        with closing(self._file_system.open(self._hadoop_path(name))) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Write a file that appears under its name only once it is complete."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._file_system.create(self._hadoop_path(draft), False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        self._create(draft, content)
         self.vacate(name)
         self.move(draft, name)
         self._written.add(name)
@@ -79,6 +74,17 @@ class Folder:
             self._file_system.delete(self._hadoop_path(name), False)
             self._written.remove(name)
 
+    def _create(self, name: str, content: bytes) -> None:
+        path = self._file_system.makeQualified(self._hadoop_path(name))
+        if self._file_system.getScheme() == "file":
+            # A mounted folder is written directly, which spares megabytes the slow way through the JVM gateway.
+            mounted = Path(path.toUri().getPath())
+            mounted.parent.mkdir(parents=True, exist_ok=True)
+            mounted.write_bytes(content)
+        else:
+            with closing(self._file_system.create(path, False)) as stream:
+                stream.write(content)
+
     @cached_property
     def _path_class(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
