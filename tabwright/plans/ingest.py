@@ -59,7 +59,7 @@ def import_csv_table(
 def export_samples_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the training table to the CSV folder ``samples``, and return what reading those files gives."""
     train = load_table(spark, data_dir, TRAIN)
-    path = JobOutput.of(spark, output_dir, "export_samples_csv").csv("samples", spread(train))
+    path = JobOutput.of(spark, output_dir, "export_samples_csv").csv("samples", spread(train, KEY))
     return _packed(read_table(spark, path, train.schema), [KEY], [SITE])
 
 
@@ -98,13 +98,13 @@ def merge_feed_into_training(spark: SparkSession, data_dir: str, output_dir: str
         lambda: output.parquet("changes", upsert_outcomes(train, winners, KEY)),
         lambda: output.parquet("quarantine", unidentified),
     )
-    merged = output.publish_parquet(TRAIN, upsert(train, changes, KEY))
+    merged = output.publish_parquet(TRAIN, upsert(spread(train, KEY), changes, KEY))
     traced = merged.join(changes.select(KEY, "outcome", "message_id"), KEY, "left")
     return _packed(traced, [KEY, "outcome", "message_id"]).fillna({"outcome": "kept"})
 
 
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load_table(spark, data_dir, CSV_LINES, CSV_LINES_SCHEMA))
+    return spread(load_table(spark, data_dir, CSV_LINES, CSV_LINES_SCHEMA), "file_name", "line_no")
 
 
 def _load_lines(lines: DataFrame, output: JobOutput) -> DataFrame:

@@ -199,7 +199,7 @@ def prediction_statistics(
 ) -> DataFrame:
     """Summarize every saved model's test predictions in the JSON report ``statistics``, and return what it holds."""
     batch = Batch.load(spark, data_dir, TEST, model_dir, None, MODEL_KINDS)
-    statistics = metrics.prediction_stats(batch.of(spread(batch.rows)).score_long(), batch.models)
+    statistics = metrics.prediction_stats(batch.of(spread(batch.rows, KEY)).score_long(), batch.models)
     path = JobOutput.of(spark, output_dir, "prediction_statistics").json_report("statistics", statistics)
     written = spark.read.json(path, _STATISTICS_SCHEMA, mode="FAILFAST")
     return written.selectExpr("* EXCEPT (target)", "target.target_mean", "target.target_scale")
@@ -255,7 +255,7 @@ def evaluate_saved_networks(spark: SparkSession, data_dir: str, *, model_dir: st
     Gaps take each model's own fill value.
     """
     models = load_bundle(spark, model_dir or data_dir, None, NETWORK_KINDS)
-    scored = scoring.score_long(spread(load_table(spark, data_dir, TRAIN)), models).where("true_original > -1")
+    scored = scoring.score_long(spread(load_table(spark, data_dir, TRAIN), KEY), models).where("true_original > -1")
     return metrics.per_model(
         scored.withColumn("label", clip_to_safe_range("true_original")),
         models,
@@ -330,5 +330,5 @@ def _prediction_profile(spark: SparkSession, data_dir: str, target: str, model_d
 
 def _rank_on_holdout(batch: Batch) -> DataFrame:
     accuracy = errors("true_original", "predicted_original", "n", *ERROR_FIELDS)
-    by_model = metrics.per_model(batch.of(spread(batch.rows)).score_long(), batch.models, *accuracy)
+    by_model = metrics.per_model(batch.of(spread(batch.rows, KEY)).score_long(), batch.models, *accuracy)
     return metrics.rank_models(by_model, "r2").drop("is_best")

@@ -16,10 +16,27 @@ from tabwright.operators.preparation import TrainingSet, prepare_target, prepare
 from tabwright.operators.selection import drop_missing, require_numeric, resolve_names
 from tabwright.operators.series import stack_values
 from tabwright.operators.split import DEFAULT_SEED, DEFAULT_SHARE, train_val_split
-from tabwright.operators.transforms import fit_targets, logarithm, needs_shift, target_summary
+from tabwright.operators.transforms import (
+    fit_standard_scalers,
+    fit_targets,
+    logarithm,
+    minmax_scale,
+    needs_shift,
+    standardize,
+    target_summary,
+)
 from tabwright.schema import DEFAULT_TARGET, KEY, TARGETS
 from tabwright.sources.outputs import JobOutput
-from tabwright.sources.tables import FEED, HOLDOUT, TRAIN, feature_columns, load_shortlist, load_table, target_columns
+from tabwright.sources.tables import (
+    FEED,
+    HOLDOUT,
+    TEST,
+    TRAIN,
+    feature_columns,
+    load_shortlist,
+    load_table,
+    target_columns,
+)
 
 
 def prepare_training_set(
@@ -61,14 +78,30 @@ def impute_with_training_median(spark: SparkSession, data_dir: str, output_dir:
     features = feature_columns(train)
     output.note("fill_value", {"fill_value": pooled_median(train, features)})
 
-    fill_value = output.read_json("fill_value.json")["fill_value"]
-    if fill_value is None:
-        raise ValueError("The training table has no finite feature cell to take a median of")
     messages = newest_versions(load_table(spark, data_dir, FEED), ["message_id"], ["received_at"])
-    counted = messages.withColumn("filled_count", count_gaps(features, infinite=False))
-    return impute_median(counted, features, fill_value).select(
-        "message_id", KEY, F.lit(fill_value).alias("fill_value"), "filled_count", raw_array(features).alias("features")
-    )
+    return _imputed(messages, ["message_id", KEY], features, output.read_json("fill_value.json")["fill_value"])
+
+
+def impute_with_batch_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the test rows with the pooled median of their own feature cells, as the prediction jobs do."""
+    test = load_table(spark, data_dir, TEST)
+    features = feature_columns(test)
+    return _imputed(test, [KEY], features, pooled_median(test, features))
+
+
+def standardize_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Express the test rows' features as z-scores of the training table, which shows how far they lie from it."""
+    train = load_table(spark, data_dir, TRAIN)
+    features = feature_columns(train)
+    scaled = standardize(load_table(spark, data_dir, TEST), features, fit_standard_scalers(train, features))
+    return scaled.select(KEY, raw_array(features).alias("features"))
+
+
+def minmax_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every training feature's range onto 0..1, so that features of any unit compare. Constants become null."""
+    train = load_table(spark, data_dir, TRAIN)
+    features = feature_columns(train)
+    return minmax_scale(train, features).select(KEY, raw_array(features).alias("features"))
 
 
 def split_train_validation(
@@ -158,3 +191,11 @@ def choose_features(train: DataFrame, listed: list[str | None], output: JobOutpu
     chosen = resolve_names(listed, feature_columns(train), strict)
     output.note("shortlist", {"chosen": chosen, "unknown": [name for name in listed if name not in chosen]})
     return chosen
+
+
+def _imputed(rows: DataFrame, keys: list[str], features: list[str], fill_value: float | None) -> DataFrame:
+    if fill_value is None:
+        raise ValueError("There is no finite feature cell to take a median of")
+    counted = rows.withColumns({"fill_value": F.lit(fill_value), "filled_count": count_gaps(features, infinite=False)})
+    filled = impute_median(counted, features, fill_value)
+    return filled.select(*keys, "fill_value", "filled_count", raw_array(features).alias("features"))

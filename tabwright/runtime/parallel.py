@@ -22,14 +22,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Spread a scan of a few small files over all cores before costly per-row work.
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Spread a scan of a few small files over all cores, by its unique ``key``, before costly per-row work.
 
     A scan that fills the cluster by itself is returned as it is, so large tables are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
-        return scan.repartition(cores)
+        return scan.repartition(cores, *key)
     return scan
 
 

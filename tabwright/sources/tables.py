@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.selection import resolve_names
+from tabwright.operators.selection import resolve_names, select_features
 from tabwright.runtime.storage import Folder
 from tabwright.schema import FEATURES, KEY, SHORTLIST_SCHEMA, SITE, TARGETS, TITLE_SCHEMA
 
@@ -31,7 +31,7 @@ def feature_columns(samples: DataFrame) -> list[str]:
     """The standard features if the table has them all; otherwise its columns 2 to 164, less key, targets and site."""
     if set(FEATURES) <= set(samples.columns):
         return list(FEATURES)
-    return [name for name in samples.columns[1 : len(FEATURES) + 1] if name not in (KEY, SITE, *TARGETS)]
+    return [name for name in select_features(samples).columns if name not in (KEY, SITE, *TARGETS)]
 
 
 def target_columns(samples: DataFrame) -> list[str]:
