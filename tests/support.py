@@ -95,3 +95,8 @@ def with_cells(rows: pa.Table, name: str, changes: dict[int, object]) -> pa.Tabl
 def plan_of(df: DataFrame) -> str:
     """The physical plan, before it runs."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
