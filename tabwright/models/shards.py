@@ -7,10 +7,11 @@ size. That makes training repeatable, and makes a retried task give the same ans
 
 from __future__ import annotations
 
+import copy
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +100,14 @@ class Shards:
     def __exit__(self, *_):
         self.blocks.unpersist()
 
+    def revised(self, revise: Callable[[Block], Block]) -> Self:
+        """A copy with every block changed. It is cached by its first pass, and a lost block is derived again."""
+        changed = copy.copy(self)
+        changed.blocks = self.blocks.mapInArrow(
+            lambda batches: (_block_row(revise(block)) for block in _unpack(batches)), self.blocks.schema
+        ).persist()
+        return changed
+
     def fold(self, summarize: Callable[[Block], Any], merge: Callable[[Any, Any], Any]) -> Any:
         """Summarize every block and merge the summaries, in one Spark job."""
         return fold_partitions(self.blocks, summarize, merge, parts=self.count, unpack=_unpack)
@@ -122,8 +131,11 @@ def _pack(batches: Batches, width: int, dtype: type, order: str) -> Batches:
         inputs = np.frombuffer(cells.buffers()[1], dtype).reshape(-1, width)[cells.offset :][: len(cells)]
         labels, held_out = rows["label"].to_numpy(), rows["is_validation"].to_numpy()
         training, validation = (np.array(inputs[side], order=order) for side in (~held_out, held_out))
-        block = Block((shard, place), training, labels[~held_out], validation, labels[held_out])
-        yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+        yield _block_row(Block((shard, place), training, labels[~held_out], validation, labels[held_out]))
+
+
+def _block_row(block: Block) -> pa.RecordBatch:
+    return pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
 
 def _unpack(batches: Batches) -> Iterator[Block]:

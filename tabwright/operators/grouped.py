@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,30 +31,36 @@ def describe_by(
 ) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of each column's finite values in each group.
 
-    Groups of up to ``max_group_rows`` rows use Spark's ``percentile``, which holds a group in one task. Larger ones
-    are ranked across partitions instead. Rows whose ``group`` is null form one group.
+    A group of up to ``max_group_rows`` rows is ranked by a window, which holds it in one task. Larger ones are
+    ranked across partitions instead. Rows whose ``group`` is null form one group.
     """
     require_numeric(df, columns)
+
+    def values_of(rows: DataFrame) -> DataFrame:
+        return stack_values(rows, columns, keep=[group, key]).where("value IS NOT NULL")
+
     sizes = df.groupBy(column(group).alias("_large")).count()
     large = broadcast_if_small(sizes.where(F.col("count") > max_group_rows).select("_large"))
-    values = stack_values(df, columns, keep=[group, key]).where("value IS NOT NULL")
-    in_one_task = F.percentile("value", list(_QUARTILES.values()))
-    if large.isEmpty():
-        summary = _summarize(values, group, in_one_task)
-    else:
+    ranked, small = [], df
+    if not large.isEmpty():
         is_large = column(group).eqNullSafe(F.col("_large"))
-        ranked = with_places(values.join(large, is_large, "left_semi"), [group, "series"], ["value", key])
-        summary = _summarize(values.join(large, is_large, "left_anti"), group, in_one_task).union(
-            _summarize(ranked, group, F.array(*map(_quantile_of_ranked, _QUARTILES.values())))
+        ranked.append(with_places(values_of(df.join(large, is_large, "left_semi")), [group, "series"], ["value", key]))
+        small = df.join(large, is_large, "left_anti")
+    # Shuffling before stacking moves each row once instead of once per column, and serves the aggregate too.
+    within = f"PARTITION BY {quote(group)}, series"
+    ranked.append(
+        values_of(small.repartition(column(group))).selectExpr(
+            "*", f"row_number() OVER ({within} ORDER BY value) AS place", f"count(*) OVER ({within}) AS n"
         )
-    quartiles = {field: F.expr(f"quartiles[{place}]") for place, field in enumerate(_QUARTILES)}
-    named = summary.withColumns({name: lookup(columns, "series", "string"), **quartiles})
-    return named.selectExpr(quote(group), quote(name), "n", *SUMMARY_FIELDS)
+    )
+    summary = reduce(DataFrame.union, (_summarize(values, group) for values in ranked))
+    return summary.select(column(group), lookup(columns, "series", "string").alias(name), "n", *SUMMARY_FIELDS)
 
 
-def _summarize(values: DataFrame, group: str, quartiles: Column) -> DataFrame:
-    return values.groupBy(quote(group), "series").agg(
-        *moments("value", "n", "mean", "std", "min_value", "max_value"), quartiles.alias("quartiles")
+def _summarize(ranked: DataFrame, group: str) -> DataFrame:
+    return ranked.groupBy(quote(group), "series").agg(
+        *moments("value", "n", "mean", "std", "min_value", "max_value"),
+        *(_quantile_of_ranked(probability).alias(field) for field, probability in _QUARTILES.items()),
     )
 
 

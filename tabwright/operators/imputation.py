@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Sequence
 
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import double_sql, nan_as_null_sql, quote
-from tabwright.operators.quantiles import exact_quantiles
+from tabwright.operators.quantiles import counted_quantiles
 from tabwright.operators.selection import require_numeric
 from tabwright.operators.series import stack_values
 
@@ -23,8 +22,13 @@ def pooled_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def pooled_median(df: DataFrame, columns: Sequence[str]) -> float | None:
     """The exact median of all finite cells of the columns together; None if there are none."""
-    median = float(exact_quantiles(pooled_values(df, columns), 1, [0.5])[0, 0])
-    return None if math.isnan(median) else median
+    return counted_pooled_median(df, columns)[1]
+
+
+def counted_pooled_median(df: DataFrame, columns: Sequence[str]) -> tuple[int, float | None]:
+    """The number of finite cells and their ``pooled_median``, from the same passes."""
+    [count], [[median]] = counted_quantiles(pooled_values(df, columns), 1, [0.5])
+    return count, float(median) if count else None
 
 
 def impute_median(df: DataFrame, columns: Sequence[str], fill_value: float | None = None) -> DataFrame:

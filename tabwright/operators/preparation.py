@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import array_of, column, finite_sql
 from tabwright.functions.target import TargetTransform, in_log_domain
-from tabwright.operators.imputation import pooled_median, pooled_values
+from tabwright.operators.imputation import counted_pooled_median
 from tabwright.operators.selection import require_columns, require_numeric
 from tabwright.operators.split import DEFAULT_SEED, DEFAULT_SHARE, Split, fit_splits
 from tabwright.operators.transforms import fit_targets
@@ -35,6 +35,7 @@ class TrainingSet:
     fill_value: float
     transform: TargetTransform
     split: Split
+    filled_cells: int
     unlabelled_rows: int
     out_of_domain_labels: int
 
@@ -78,21 +79,18 @@ class TrainingSet:
             raise ValueError(f"{self.target} needs at least two labelled rows to train on")
 
     def summary(self) -> dict:
-        """What was fitted and which rows were left out, ready to be stored as JSON."""
+        """What was fitted, filled and left out, ready to be stored as JSON."""
         return {
             "target_name": self.target,
             "fill_value": self.fill_value,
             "transform": asdict(self.transform),
             "split": asdict(self.split),
+            "filled_cells": self.filled_cells,
             "unlabelled_rows": self.unlabelled_rows,
             "out_of_domain_labels": self.out_of_domain_labels,
             "feature_names": list(self.features),
         }
 
-    def count_filled_cells(self) -> int:
-        """How many feature cells of the whole table the fill value stands in for."""
-        return pooled_values(self.table, self.features).where("value IS NULL").count()
-
 
 def prepare_targets(
     df: DataFrame,
@@ -109,16 +107,16 @@ def prepare_targets(
     """
     require_columns(df, [key, *targets, *features])
     require_numeric(df, [*targets, *features])
-    median, fits, splits = concurrently(
+    (finite_cells, median), fits, splits = concurrently(
         df.sparkSession,
-        lambda: pooled_median(df, features),
+        lambda: counted_pooled_median(df, features),
         lambda: fit_targets(df, targets, mode),
         lambda: fit_splits(df, key, [in_log_domain(target) for target in targets], share, seed),
     )
     return [
         TrainingSet(
             df, key, tuple(features), target, median or 0.0, fit.transform or TargetTransform("log1p", 0.0, 1.0),
-            split, fit.unlabelled, fit.out_of_domain,
+            split, fit.table_rows * len(features) - finite_cells, fit.unlabelled, fit.out_of_domain,
         )
         for (target, fit), split in zip(fits.items(), splits)
     ]

@@ -71,9 +71,17 @@ def exact_quantiles(
     interpolates linearly at sorted place p * (n - 1). ``hints`` from ``quantile_brackets`` save a pass when they
     are right and do no harm when they are wrong.
     """
+    return counted_quantiles(values, series_count, probabilities, hints)[1]
+
+
+def counted_quantiles(
+    values: DataFrame, series_count: int, probabilities: Sequence[float], hints: np.ndarray | None = None
+) -> tuple[list[int], np.ndarray]:
+    """Each series' number of values, which the first pass yields anyway, and its ``exact_quantiles``."""
     quantiles = np.full((series_count, len(probabilities)), np.nan)
     bits = _leading_bits(series_count) if hints is None else MIN_LEADING_BITS
     grids = _count_cells(values, bits, hints)
+    counts = [int(grids[series].running_count[-1]) if series in grids else 0 for series in range(series_count)]
     while True:
         intervals = np.full((*quantiles.shape, 2), np.nan)
         for series, grid in grids.items():
@@ -85,7 +93,7 @@ def exact_quantiles(
                     intervals[series, place] = low, high
         is_open = ~np.isnan(intervals).all(axis=(1, 2))
         if not is_open.any():
-            return quantiles
+            return counts, quantiles
         grids = _count_cells(values.where(lookup(is_open.tolist(), "series", "boolean")), None, intervals)
 
 

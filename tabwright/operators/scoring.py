@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import column, finite, lookup, quote, raw_array
 from tabwright.functions.target import clip_to_safe_range, from_label, to_label
 from tabwright.models.model import Model
+from tabwright.operators.ordering import with_places
 from tabwright.operators.preparation import TrainingSet
 from tabwright.operators.selection import require_numeric
-from tabwright.runtime.broadcasts import broadcast_checked
+from tabwright.runtime import broadcasts
 from tabwright.runtime.partials import as_matrix
 from tabwright.runtime.small_tables import local_frame
 
@@ -50,7 +51,7 @@ def model_outputs(df: DataFrame, models: Sequence[Model], fill_value: float | No
         )
         for model in models
     ]
-    shared = broadcast_checked(df.sparkSession, bound, sum(model.predictor.nbytes for model in models))
+    shared = broadcasts.broadcast_checked(df.sparkSession, bound, _size_of(models))
 
     @F.arrow_udf("array<double>")
     def predict(cells: pa.Array) -> pa.Array:
@@ -84,8 +85,10 @@ def score_long(
 
     Besides ``keep``, ``target_name`` and ``model_kind`` it has the ``true_`` and the ``predicted_`` value in both
     spaces. True values are null where the target is absent or not finite, the normalized one also where the
-    model's logarithm is undefined.
+    model's logarithm is undefined. Models that are too large for one broadcast together get separate scans.
     """
+    if len(models) > 1 and _size_of(models) > broadcasts.MAX_BROADCAST_BYTES:
+        return score_long(df, models[::2], keep, fill_value).union(score_long(df, models[1::2], keep, fill_value))
     targets = [target for target in dict.fromkeys(model.target for model in models) if target in df.columns]
     target_places = [targets.index(model.target) if model.target in targets else -1 for model in models]
     entries = [[dict(zip(_CATALOG_FIELDS, _catalog_entry(model)))] for model in models]
@@ -126,8 +129,11 @@ def to_long(predictions: DataFrame, models: Sequence[Model]) -> DataFrame:
     ).withColumn("target_name", F.lit(models[0].target))
 
 
-def preview_predictions(scored: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """The ``n`` rows with the lowest keys, numbered by ``place``."""
+def preview_predictions(scored: DataFrame, key: str, n: int | None = 5) -> DataFrame:
+    """The ``n`` rows with the lowest keys, or all rows for None, numbered by ``place``."""
+    if n is None:
+        numbered = with_places(scored.withColumn("_all", F.lit(True)), ["_all"], [key])
+        return numbered.selectExpr("place", *map(quote, scored.columns))
     lowest = scored.orderBy(column(key)).limit(n).toArrow()
     places = pa.array(range(1, lowest.num_rows + 1), pa.int32())
     return scored.sparkSession.createDataFrame(lowest.add_column(0, "place", places))
@@ -139,6 +145,10 @@ def model_catalog(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
     return local_frame(spark, map(_catalog_entry, models), schema)
 
 
+def _size_of(models: Sequence[Model]) -> int:
+    return sum(model.predictor.nbytes for model in models)
+
+
 def _catalog_entry(model: Model) -> tuple:
     transform = model.transform
     return model.target, model.kind, transform.log_kind, transform.mean, transform.scale, model.is_clipped

@@ -39,6 +39,10 @@ class TargetFit(NamedTuple):
     raw_mean: float | None = None
     raw_std: float | None = None
 
+    @property
+    def table_rows(self) -> int:
+        return self.n + self.unlabelled + self.out_of_domain
+
 
 def logarithm(value: Column, method: str, shifted: Column) -> Column:
     """The natural, base-10 or ``log1p`` logarithm, of 1 + x where ``shifted``. It is null where undefined."""

@@ -2,7 +2,8 @@
 
 The models come from the bundle in ``model_dir``, by default the data folder itself. A job stops before it scores
 anything if a model it needs is absent or incomplete. Unless a job says otherwise, gaps take the pooled median of
-the table that is being scored.
+the table that is being scored. With ``saved_fill`` they take each model's own fill value instead, which spares a
+scan and makes a row's prediction independent of the other rows.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ _STATISTICS_SCHEMA = (
 
 
 class Batch(NamedTuple):
-    """Rows to score, the models to score them with and the value that fills their gaps."""
+    """Rows to score, the models to score them with and the value that fills their gaps; None for each model's own."""
 
     rows: DataFrame
     models: list[Model]
@@ -57,12 +58,13 @@ class Batch(NamedTuple):
         model_dir: str | None,
         targets: Sequence[str] | None,
         kinds: Sequence[str],
+        saved_fill: bool = False,
     ) -> Batch:
         rows = load_table(spark, data_dir, table)
         models, median = concurrently(
             spark,
             lambda: load_bundle(spark, model_dir or data_dir, targets, kinds),
-            lambda: pooled_median(rows, feature_columns(rows)),
+            lambda: None if saved_fill else pooled_median(rows, feature_columns(rows)),
         )
         return cls(rows, models, median)
 
@@ -84,6 +86,7 @@ def score_test_samples(
     *,
     target: str = DEFAULT_TARGET,
     model_dir: str | None = None,
+    saved_fill: bool = False,
 ) -> DataFrame:
     """Score the test rows with a target's boosted, forest and linear models, in both spaces.
 
@@ -91,7 +94,7 @@ def score_test_samples(
     the JSON report ``statistics``.
     """
     output = JobOutput.of(spark, output_dir, "score_test_samples")
-    batch = Batch.load(spark, data_dir, TEST, model_dir, [target], CLASSIC_KINDS)
+    batch = Batch.load(spark, data_dir, TEST, model_dir, [target], CLASSIC_KINDS, saved_fill)
     predictions = output.parquet("predictions", batch.score(KEY))
     _write_predictions(output, predictions, batch.models)
     return predictions
@@ -157,13 +160,14 @@ def score_with_network(
     *,
     target: str = DEFAULT_TARGET,
     model_dir: str | None = None,
+    saved_fill: bool = False,
 ) -> DataFrame:
     """Score the test rows with a target's all-feature network. The prediction takes the target's name.
 
     Writes the CSV folders ``predictions`` and ``examples``, and the JSON report ``statistics``.
     """
     output = JobOutput.of(spark, output_dir, "score_with_network")
-    batch = Batch.load(spark, data_dir, TEST, model_dir, [target], ["network"])
+    batch = Batch.load(spark, data_dir, TEST, model_dir, [target], ["network"], saved_fill)
     scored = checkpoint(batch.score_long(KEY))
     predictions = scored.select(KEY, F.col("predicted_original").alias(target))
     concurrently(

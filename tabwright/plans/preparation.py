@@ -44,7 +44,7 @@ def prepare_training_set(
 ) -> DataFrame:
     """Turn the training table into model input: id, split, label and filled features. Writes ``preparation.json``."""
     data = load_training_set(spark, data_dir, target)
-    note_preparation(JobOutput.of(spark, output_dir, "prepare_training_set"), data)
+    JobOutput.of(spark, output_dir, "prepare_training_set").note("preparation", data.summary())
     return data.rows()
 
 
@@ -181,11 +181,6 @@ def load_cleaned_sets(spark: SparkSession, data_dir: str, strength: Strength, mo
     return [data for data in sets if data.split.train_rows]
 
 
-def note_preparation(output: JobOutput, data: TrainingSet) -> None:
-    """Store what was fitted, with the counts of filled cells and left-out rows, as ``preparation.json``."""
-    output.note("preparation", {"filled_cells": data.count_filled_cells(), **data.summary()})
-
-
 def choose_features(train: DataFrame, listed: list[str | None], output: JobOutput, strict: bool = False) -> list[str]:
     """Keep the listed names that are features of the table, and report the others in ``shortlist.json``."""
     chosen = resolve_names(listed, feature_columns(train), strict)
@@ -194,8 +189,7 @@ def choose_features(train: DataFrame, listed: list[str | None], output: JobOutpu
 
 
 def _imputed(rows: DataFrame, keys: list[str], features: list[str], fill_value: float | None) -> DataFrame:
-    if fill_value is None:
-        raise ValueError("There is no finite feature cell to take a median of")
-    counted = rows.withColumns({"fill_value": F.lit(fill_value), "filled_count": count_gaps(features, infinite=False)})
+    fill = F.lit(fill_value).cast("double")
+    counted = rows.withColumns({"fill_value": fill, "filled_count": count_gaps(features, infinite=False)})
     filled = impute_median(counted, features, fill_value)
     return filled.select(*keys, "fill_value", "filled_count", raw_array(features).alias("features"))

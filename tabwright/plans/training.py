@@ -25,7 +25,7 @@ from tabwright.operators.metrics import LEADERBOARD_FIELDS, evaluate, nested_met
 from tabwright.operators.outliers import DEFAULT_STRENGTH, STRENGTHS, Strength, fit_outlier_filters
 from tabwright.operators.preparation import TrainingSet
 from tabwright.operators.transforms import fit_targets
-from tabwright.plans.preparation import load_cleaned_sets, load_training_set, note_preparation
+from tabwright.plans.preparation import load_cleaned_sets, load_training_set
 from tabwright.runtime.parallel import concurrently
 from tabwright.runtime.small_tables import local_frame, pin
 from tabwright.schema import DEFAULT_TARGET, TARGETS
@@ -62,6 +62,7 @@ def train_and_compare_models(
 
 def train_and_compare(data: TrainingSet, output: JobOutput, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Do the work of ``train_and_compare_models`` on any prepared training set."""
+    output.note("preparation", data.summary())
     models = fitting.fit_classic_models(data, settings)
 
     def compare() -> DataFrame:
@@ -75,8 +76,7 @@ def train_and_compare(data: TrainingSet, output: JobOutput, settings: TreeSettin
         output.csv_reports(leaderboard=leaderboard)
         return leaderboard
 
-    saving = partial(save_bundle, output.spark, models, output.path(BUNDLE))
-    return concurrently(output.spark, compare, saving, lambda: note_preparation(output, data))[0]
+    return concurrently(output.spark, compare, lambda: save_bundle(output.spark, models, output.path(BUNDLE)))[0]
 
 
 def train_all_targets(

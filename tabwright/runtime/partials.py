@@ -23,6 +23,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 from tabwright.runtime.session import ship_package
 
 FAN_IN = 16
+_GROUPS_PER_TASK = 256
 _CODEC = "lz4"
 
 PARTIAL_SCHEMA = StructType().add("key", LongType()).add("part", LongType()).add("payload", BinaryType())
@@ -65,7 +66,7 @@ def thin_partials(partials: DataFrame, merge: Callable[[Any, Any], Any], *, part
     cores = partials.sparkSession.sparkContext.defaultParallelism if parts > FAN_IN else 1
     while parts > FAN_IN:
         parts = math.ceil(parts / FAN_IN)
-        tasks = max(parts, min(parts * keys, cores))
+        tasks = max(min(parts * keys, cores), parts * keys // _GROUPS_PER_TASK)
         partials = combine_partials(partials, lambda _, group: reduce(merge, group), per=FAN_IN, tasks=tasks)
     return partials
 

@@ -26,8 +26,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(name))
 
-    def is_file(self, name: str) -> bool:
-        return self._file_system.isFile(self._hadoop_path(name))
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._file_system.getContentSummary(self._hadoop_path(name)).getLength()
 
     def matching(self, pattern: str) -> list[str]:
         """Return the sorted relative names that match a glob pattern."""
@@ -76,7 +77,7 @@ class Folder:
 
     def _create(self, name: str, content: bytes) -> None:
         path = self._file_system.makeQualified(self._hadoop_path(name))
-        if self._file_system.getScheme() == "file":
+        if path.toUri().getScheme() == "file":
             # A mounted folder is written directly, which spares megabytes the slow way through the JVM gateway.
             mounted = Path(path.toUri().getPath())
             mounted.parent.mkdir(parents=True, exist_ok=True)

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.target import TargetTransform
@@ -29,6 +29,9 @@ from tabwright.sources.tables import load_table
 
 MODELS, TREES, LAYERS = "saved_models", "saved_trees", "saved_layers"
 
+SMALL_TABLE_BYTES = 16 * 2**20
+MAX_LOADED_BYTES = 2**30
+
 _SCHEMAS = {
     MODELS: "model_id bigint, target_name string, model_kind string, log_kind string, target_mean double, "
     "target_scale double, fill_value double, feature_names array<string>, piece_count int, intercept double, "
@@ -39,6 +42,7 @@ _SCHEMAS = {
     "norm_mean array<double>, norm_var array<double>, norm_gain array<double>, norm_shift array<double>",
 }
 _PIECE_KINDS = {TREES: TREE_KINDS, LAYERS: NETWORK_KINDS}
+_PIECE_BYTES = {TREES: "28L * size(threshold)", LAYERS: "8L * size(flatten(weights))"}
 _NODE_COLUMNS = {
     "feature": "split_feature",
     "threshold": "threshold",
@@ -97,11 +101,9 @@ def load_bundle(
     if MODELS in absent:
         raise IncompleteBundleError(location, [f"the table {table} is missing" for table in absent])
 
-    def fetch(table: str, wanted: Column) -> pd.DataFrame:
-        return load_table(spark, location, table, _SCHEMAS[table]).where(wanted).toArrow().to_pandas()
-
     wanted = F.col("model_kind").isin(*kinds) & (F.col("target_name").isin(*targets) if targets else F.lit(True))
-    headers = {(h.target_name, h.model_kind): h for h in fetch(MODELS, wanted).sort_values("model_id").itertuples()}
+    found = load_table(spark, location, MODELS, _SCHEMAS[MODELS]).where(wanted).toArrow().to_pandas()
+    headers = {(header.target_name, header.model_kind): header for header in found.sort_values("model_id").itertuples()}
     gaps = [f"{t} has no {kind} model" for t in targets or () for kind in kinds if (t, kind) not in headers]
     if not headers and not gaps:
         gaps.append(f"there is no model of kind {' or '.join(kinds)}")
@@ -112,10 +114,10 @@ def load_bundle(
         if owners and table in absent:
             gaps.append(f"the table {table} is missing")
         elif owners:
-            reads.append(partial(fetch, table, F.expr(f"model_id IN ({', '.join(map(str, owners))})")))
+            reads.append(partial(_fetch_pieces, folder, table, owners))
     pieces = defaultdict(list)
-    for found in concurrently(spark, *reads):
-        for piece in found.itertuples():
+    for rows in concurrently(spark, *reads):
+        for piece in rows.itertuples():
             pieces[piece.model_id].append(piece)
 
     models = []
@@ -130,6 +132,17 @@ def load_bundle(
     return models
 
 
+def _fetch_pieces(folder: Folder, table: str, model_ids: Sequence[int]) -> pd.DataFrame:
+    """The trees or layers of some models. Unless the whole table is small, their size is added up first."""
+    pieces = load_table(folder.spark, folder.location, table, _SCHEMAS[table])
+    pieces = pieces.where(f"model_id IN ({', '.join(map(str, model_ids))})")
+    if folder.size(f"{table}.parquet") > SMALL_TABLE_BYTES:
+        [[size]] = pieces.selectExpr(f"coalesce(sum({_PIECE_BYTES[table]}), 0)").collect()
+        if size > MAX_LOADED_BYTES:
+            raise ValueError(f"The chosen models have {size} bytes of {table}; load fewer targets or kinds at a time")
+    return pieces.toArrow().to_pandas()
+
+
 def _assemble(header, pieces: list) -> Model:
     if header.model_kind == "linear":
         predictor: Predictor = _linear_model(header)

@@ -12,7 +12,7 @@ from tabwright.schema import KEY, TARGETS
 from tabwright.sources import deliveries
 from tabwright.sources.outputs import JobOutput
 from tabwright.sources.tables import TRAIN, load_table
-from tabwright.streaming.runner import run_available, stream_messages
+from tabwright.streaming.runner import file_stream, run_available, stream_messages
 from tabwright.streaming.sinks import BatchTable
 
 
@@ -37,10 +37,8 @@ def stream_load_csv_files(
                 lambda: tally.write(deliveries.file_tally(judged), batch_id),
             )
 
-    reader = spark.readStream.options(**deliveries.TEXT_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    run_available(deliveries.locate_lines(reader.text(data_dir)).writeStream.foreachBatch(load), output)
+    lines = file_stream(spark, files_per_batch).options(**deliveries.TEXT_OPTIONS).text(data_dir)
+    run_available(deliveries.locate_lines(lines).writeStream.foreachBatch(load), output)
     return tally.read()
 
 

@@ -6,14 +6,19 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tabwright.runtime.session import is_local
 from tabwright.runtime.storage import Folder
 from tabwright.schema import FEED_SCHEMA
 from tabwright.sources.tables import FEED, table_path
 
+MAX_BATCH_BYTES = 2**40
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,28 +28,39 @@ _STATE_ON_DISK = {
 _start_lock = threading.Lock()
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog in bounded batches, so that a stop never loses more than one of them."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return spark.readStream.options(**limit)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files of a table as they appear."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts only folders and patterns. In braces, the name is a pattern that matches a file too.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return file_stream(spark, files_per_batch).schema(schema).parquet(table_path(data_dir, "{" + name + "}"))
 
 
 def stream_messages(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The sample feed with every message exactly once.
 
-    A message counts however late it is, so there is no watermark. The state holds message ids only.
+    A message counts however late it is, so there is no watermark. The state holds message ids only. Streaming
+    deduplication has no map-side step, so copies are first thinned out where they are read; otherwise a flood of
+    redeliveries would all be shuffled to one task.
     """
-    return stream_table(spark, data_dir, FEED, FEED_SCHEMA, files_per_batch).dropDuplicates(["message_id"])
+
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(message_ids: pa.Array) -> pa.Array:
+        return pa.array(~message_ids.to_pandas().duplicated())
+
+    feed = stream_table(spark, data_dir, FEED, FEED_SCHEMA, files_per_batch)
+    return feed.where(is_first_in_batch("message_id")).dropDuplicates(["message_id"])
 
 
 def run_available(writer: DataStreamWriter, output: Folder) -> None:
     """Process everything that has arrived since the checkpoint in ``output``, and return when it is done."""
-    with _state_on_disk(output.spark):
+    with _state_defaults(output.spark):
         query = writer.option("checkpointLocation", output.path("checkpoint")).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -53,15 +69,19 @@ def run_available(writer: DataStreamWriter, output: Folder) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, which may outgrow the heap, unless the session chose a store itself.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open: RocksDB, whose state may outgrow the heap.
 
-    A query copies the session's settings as it starts, so they can be restored right afterwards.
+    On a single machine the state also gets one partition per core, instead of 200 stores. A query copies the
+    session's settings as it starts, so they can be restored right afterwards.
     """
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _start_lock:
-        added = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        added = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in added:
-            spark.conf.set(name, _STATE_ON_DISK[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

@@ -24,6 +24,9 @@ GROWING_TABLES = ("train_samples", "test_samples", "holdout_samples", "sample_fe
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs finish sooner without the optimizing compiler and without TCP delays.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result which depends on the session's time zone shows up.

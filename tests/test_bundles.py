@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabwright.plans import prediction
+from tabwright.sources import bundles
 from tabwright.sources.bundles import IncompleteBundleError, load_bundle, save_bundle
 from tests import brute_force
 from tests.support import replace_tables, with_cells
@@ -49,3 +50,11 @@ def test_missing_tables_are_named(spark, small_dir, tmp_path):
     with pytest.raises(IncompleteBundleError, match="saved_trees is missing.*boosted.*forest"):
         load_bundle(spark, without_trees, ["x11_mean"])
     assert len(load_bundle(spark, without_trees, kinds=["linear"])) == 6
+
+
+def test_the_size_of_large_models_is_checked_before_they_are_fetched(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(bundles, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(bundles, "MAX_LOADED_BYTES", 2**20)
+    assert len(load_bundle(spark, small_dir, ["x11_mean"], ["forest", "network_top"])) == 2
+    with pytest.raises(ValueError, match="fewer targets"):
+        load_bundle(spark, small_dir, kinds=["network_top"])

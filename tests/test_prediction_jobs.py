@@ -99,6 +99,12 @@ def test_score_with_network(spark, data_dir, on_test, tmp_path):
     assert (report["std"], report["target"]["log_kind"]) == (approx(expected.x11_mean.std(ddof=0)), "log1p")
 
 
+def test_scoring_can_use_the_saved_fill_value(spark, data_dir, tables):
+    test = tables["test_samples"]
+    expected = test[["id"]].assign(x11_mean=SavedModel(tables, "x11_mean", "network").predict(test, own_fill=True))
+    assert_same_rows(prediction.score_with_network(spark, data_dir, saved_fill=True), expected)
+
+
 def test_score_networks_all_targets(spark, data_dir, tables, tmp_path):
     expected = scored(tables, "test_samples", NETWORKS, own_fill=True).rename(columns={"predicted_original": "prediction"})
     found = prediction.score_networks_all_targets(spark, data_dir, str(tmp_path))

@@ -122,7 +122,7 @@ def test_gaps_are_filled_before_unlabelled_rows_are_dropped(spark):
     df = numbers(spark, a=[INF, 1, 10, 20, 30], y=[1, 2, None, -1, INF], empty=[None] * 5)
     data, nothing = prepare_targets(df, "id", ["a"], ["y", "empty"])
     assert values_of(data.rows(), "features") == [[15], [1]]
-    assert (data.unlabelled_rows, data.out_of_domain_labels, data.count_filled_cells()) == (2, 1, 1)
+    assert (data.unlabelled_rows, data.out_of_domain_labels, data.filled_cells) == (2, 1, 1)
     assert "Exchange" not in plan_of(data.rows())
     assert nothing.rows().count() == 0
 

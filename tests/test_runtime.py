@@ -70,6 +70,16 @@ def test_nothing_from_an_earlier_run_is_removed(spark, tmp_path):
     assert not later.exists("figures.json") and later.read_json(kept) == {"run": 1}
 
 
+def test_folders_work_through_any_hadoop_file_system(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    output = JobOutput(session, "viewfs://cluster/shared/job")
+    for run in (1, 2):
+        output.write_json("figures.json", {"run": run})
+        assert output.publish_parquet("table", session.range(run)).count() == run
+    assert output.read_json("figures.json") == {"run": 2} and len(output.matching("_replaced/*")) == 2
+
+
 def test_a_failed_publication_leaves_the_old_table_in_place(spark, tmp_path):
     output = JobOutput(spark, str(tmp_path))
     output.publish_parquet("table", spark.range(3))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tabwright.models import forest
+from tabwright.models import boosting, forest
 from tabwright.models.boosting import BoostingSettings, boost, stopping_point
 from tabwright.models.fitting import TreeSettings, fit_classic_models
 from tabwright.models.forest import ForestSettings, grow_forest
@@ -50,7 +50,8 @@ def test_boosting_one_tree_at_a_time_is_the_textbook_algorithm(shards, sides):
     np.testing.assert_allclose(boost(shards, settings).ensemble.predict(x), expected, atol=1e-12)
 
 
-def test_every_tree_of_a_wave_is_a_true_boosting_step(shards, sides):
+def test_every_tree_of_a_wave_is_a_true_boosting_step(shards, sides, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 12)
     ensemble, curve = boost(shards, BoostingSettings(42, None, max_depth=3, row_share=1))
     (x, y), (val_x, val_y) = sides["train"], sides["validation"]
     residuals, val_residuals = y - y.mean(), val_y - y.mean()
