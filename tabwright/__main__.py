@@ -9,7 +9,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tabwright.plans import cleaning, exploration, ingest, networks, prediction, preparation, ranking, training, workflow
+from tabwright.plans import (
+    cleaning,
+    exploration,
+    ingest,
+    networks,
+    prediction,
+    preparation,
+    ranking,
+    training,
+    workflow,
+)
 from tabwright.runtime.session import get_session
 from tabwright.sources.csv_files import write_table
 from tabwright.streaming import admission, monitoring, scoring

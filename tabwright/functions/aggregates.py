@@ -18,7 +18,7 @@ _MOMENTS = {
     "missing_count": "count(*) - count({x})",
     "mean": f"if({_CONSTANT}, min({{x}}), avg({{x}}))",
     "std": f"if(count({{x}}) > 1 AND {_CONSTANT}, 0D, stddev_samp({{x}}))",
-    "population_std": f"if({_CONSTANT}, 0D, stddev_pop({{x}}))",
+    "population_std": f"if({_CONSTANT}, 0D, stddev_samp({{x}}) * sqrt(1 - try_divide(1, {{n}})))",
     "min_value": "min({x})",
     "max_value": "max({x})",
     "skewness": f"""
@@ -40,15 +40,15 @@ _ERRORS = {
     "mae": "avg(abs({error}))",
 }
 
-MOMENT_FIELDS = tuple(_MOMENTS)
 ERROR_FIELDS = ("r2", "rmse", "mae")
 
 
 def moment(field: str, value: str) -> Column:
-    """One of ``MOMENT_FIELDS`` over a column that holds finite values and nulls.
+    """One figure of a column that holds finite values and nulls.
 
-    ``std`` is the sample deviation. Skewness and excess kurtosis are bias-corrected: they are null under three
-    and four values, and otherwise 0 for a constant column.
+    The fields are ``n``, ``missing_count``, ``mean``, the sample deviation ``std``, ``population_std``,
+    ``min_value``, ``max_value``, ``skewness`` and ``kurtosis``. The last two are bias-corrected: they are null under
+    three and four values, and otherwise 0 for a constant column.
     """
     return F.expr(_MOMENTS[field].format(x=quote(value), n=f"double(count({quote(value)}))"))
 

@@ -39,9 +39,8 @@ def impute_median(df: DataFrame, columns: Sequence[str], fill_value: float | Non
     require_numeric(df, columns)
     if fill_value is None:
         fill_value = pooled_median(df, columns)
-    return df.selectExpr(
-        *(f"{_imputed_sql(name, fill_value)} AS {quote(name)}" if name in columns else quote(name) for name in df.columns)
-    )
+    imputed = {name: f"{_imputed_sql(name, fill_value)} AS {quote(name)}" for name in columns}
+    return df.selectExpr(*(imputed.get(name, quote(name)) for name in df.columns))
 
 
 def count_gaps(columns: Sequence[str], infinite: bool = True) -> Column:

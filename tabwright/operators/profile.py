@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.aggregates import MOMENT_FIELDS, moments
+from tabwright.functions.aggregates import moments
 from tabwright.functions.columns import lookup, quote
 from tabwright.functions.normal import normal_density
 from tabwright.operators.quantiles import exact_quantiles
@@ -26,6 +26,7 @@ Z_THRESHOLD = 3.0
 STANDARD_CURVE_REACH = 4.0
 
 SUMMARY_FIELDS = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
+_MOMENT_FIELDS = ("n", "missing_count", "mean", "std", "population_std", "min_value", "max_value")
 
 # Report fields that are places on the value axis, and so move with a z-score.
 _LOCATIONS = {
@@ -73,8 +74,8 @@ class Profile:
 
     @cached_property
     def moments(self) -> pd.DataFrame:
-        """Counts, moments and range, with one row per column."""
-        found = self.values.groupBy("series").agg(*moments("value", *MOMENT_FIELDS)).toArrow().to_pandas()
+        """Counts, mean, deviations and range, with one row per column."""
+        found = self.values.groupBy("series").agg(*moments("value", *_MOMENT_FIELDS)).toArrow().to_pandas()
         table = found.set_index("series").reindex(range(len(self.columns)))
         return table.fillna({"n": 0, "missing_count": 0}).astype({"n": "int64", "missing_count": "int64"})
 
@@ -102,7 +103,7 @@ class Profile:
 
         A view without values has ``n`` 0 and null figures.
         """
-        shares = self._frame(self.statistics).join(self._tails(), "series", "left").selectExpr(
+        shares = self._frame(self.statistics).join(F.broadcast(self._tails()), "series", "left").selectExpr(
             "*",
             "below_count + above_count AS outliers_count",
             "try_divide(100D * missing_count, n + missing_count) AS missing_pct",
@@ -180,6 +181,7 @@ class Profile:
         return curves.select(*map(quote, self.label_names), "point_no", x.alias("x"), density.alias("density"))
 
     def _tails(self) -> DataFrame:
+        """The figures of the last pass. It stays lazy, so Spark computes only those that a report selects."""
         limits = self.statistics[["q1", "q3", "lower_fence", "upper_fence", "mean", "population_std"]]
         return self.values.join(F.broadcast(self._frame(limits)), "series").groupBy("series").agg(
             F.expr("min(if(value >= lower_fence, least(value, q1), NULL)) AS whisker_low"),
@@ -187,6 +189,7 @@ class Profile:
             F.expr("count_if(value < lower_fence) AS below_count"),
             F.expr("count_if(value > upper_fence) AS above_count"),
             F.expr(f"count_if(abs(try_divide(value - mean, population_std)) > {Z_THRESHOLD}) AS z_outliers_count"),
+            *moments("value", "skewness", "kurtosis"),
         )
 
     def _frame(self, table: pd.DataFrame) -> DataFrame:

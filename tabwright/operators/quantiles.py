@@ -149,7 +149,8 @@ def _with_slice(values: DataFrame, intervals: np.ndarray) -> DataFrame:
 
 def _count_cells(values: DataFrame, bits: int | None, intervals: np.ndarray | None) -> dict[int, _Grid]:
     values = values.where("value IS NOT NULL")
-    keys = [] if bits is None else [F.expr(_rounded_sql(bits))]
+    # A rounded double ends in zero bits, which Spark's fast hash map would index by. Hashing it is one-to-one.
+    keys = [] if bits is None else [F.expr(f"xxhash64({_rounded_sql(bits)})")]
     if intervals is not None:
         values = _with_slice(values, intervals)
         keys.append("slice")

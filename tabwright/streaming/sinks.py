@@ -12,6 +12,8 @@ from tabwright.runtime.storage import Folder
 
 COMPACT_AFTER_BATCHES = 16
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class BatchTable:
     """One folder of Parquet files per batch. A batch counts once Spark's success marker is there."""
@@ -29,7 +31,7 @@ class BatchTable:
             # The rows are already stored, but stateful operators commit their state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
-            rows.write.parquet(self.folder.vacate(batch_name(batch_id)))
+            rows.write.option(_MARK_SUCCESS, "true").parquet(self.folder.vacate(batch_name(batch_id)))
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, by default of all."""

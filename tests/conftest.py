@@ -32,7 +32,7 @@ def spark():
         # Far from UTC, so that a result which depends on the session's time zone shows up.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

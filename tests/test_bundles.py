@@ -5,7 +5,7 @@ import pytest
 
 from tabwright.plans import prediction
 from tabwright.sources import bundles
-from tabwright.sources.bundles import IncompleteBundleError, load_bundle, save_bundle
+from tabwright.sources.bundles import LAYERS, MODELS, TREES, IncompleteBundleError, load_bundle, save_bundle
 from tests import brute_force
 from tests.support import replace_tables, with_cells
 
@@ -20,7 +20,7 @@ def test_every_kind_of_model_predicts_the_same_after_saving(spark, data_dir, tab
 
 
 def test_all_gaps_are_named_at_once_and_nothing_is_scored(spark, small_dir, tmp_path):
-    models, trees, layers = (pq.read_table(f"{small_dir}/saved_{name}.parquet") for name in ("models", "trees", "layers"))
+    models, trees, layers = (pq.read_table(f"{small_dir}/{name}.parquet") for name in (MODELS, TREES, LAYERS))
     models = models.filter(pc.field("target_name") == "x11_mean").sort_by("model_kind")
     ids = dict(zip(models["model_kind"].to_pylist(), models["model_id"].to_pylist()))
     damaged = replace_tables(

@@ -47,7 +47,8 @@ def test_every_kind_of_line_gets_its_verdict(spark):
 
 
 def test_schemas_of_odd_files(spark):
-    files = {"bare": ["a,b"], "mixed": ['n,gap,"wide",text', "1,2,3,4", 'n,gap,"wide",text', f"+5,,{2**63},x", "1,2,3,4,5"]}
+    header = 'n,gap,"wide",text'
+    files = {"bare": ["a,b"], "mixed": [header, "1,2,3,4", header, f"+5,,{2**63},x", "1,2,3,4,5"]}
     assert sorted(map(tuple, deliveries.infer_schemas(lines_of(spark, files)).collect())) == [
         ("bare", 1, "a", 0, 0, "double"),
         ("bare", 2, "b", 0, 0, "double"),

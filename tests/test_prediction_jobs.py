@@ -106,9 +106,9 @@ def test_scoring_can_use_the_saved_fill_value(spark, data_dir, tables):
 
 
 def test_score_networks_all_targets(spark, data_dir, tables, tmp_path):
-    expected = scored(tables, "test_samples", NETWORKS, own_fill=True).rename(columns={"predicted_original": "prediction"})
+    expected = scored(tables, "test_samples", NETWORKS, own_fill=True)
     found = prediction.score_networks_all_targets(spark, data_dir, str(tmp_path))
-    assert_same_rows(found, expected[["id", *MODEL_KEYS, "prediction"]])
+    assert_same_rows(found, expected[["id", *MODEL_KEYS]].assign(prediction=expected.predicted_original))
     assert len(list(tmp_path.glob("predictions.parquet/target_name=*"))) == 6
 
 

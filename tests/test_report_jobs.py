@@ -24,7 +24,8 @@ def test_audit_columns(spark, data_dir, tables, tmp_path):
         assert len(found) == 169 and set(found.column_name[found.present]) == set(cells)
         finite = cells.where(np.isfinite(cells))
         figures = {"missing_count": cells.isna().sum(), "infinite_count": np.isinf(cells).sum()}
-        expected = pd.DataFrame({"row_count": len(cells), **figures, "min_value": finite.min(), "max_value": finite.max()})
+        figures |= {"min_value": finite.min(), "max_value": finite.max()}
+        expected = pd.DataFrame({"row_count": len(cells), **figures})
         assert_same_rows(found[found.present][["column_name", *expected]], expected.reset_index(names="column_name"))
         assert read_json(tmp_path / "missing_feature_cells.json")[table] == expected.missing_count[list(FEATURES)].sum()
 
@@ -121,7 +122,8 @@ def test_the_cleaning_job_accounts_for_every_row(spark, data_dir, tables, tmp_pa
 )
 def test_reports_skip_absent_targets(spark, small_dir, tmp_path, job, reports):
     train = pq.read_table(f"{small_dir}/train_samples.parquet")
-    folder = replace_tables(small_dir, tmp_path / "two", train_samples=train.drop_columns(TARGETS[2:]), target_titles=None)
+    two_targets = train.drop_columns(TARGETS[2:])
+    folder = replace_tables(small_dir, tmp_path / "two", train_samples=two_targets, target_titles=None)
     assert set(rows_of(job(spark, folder, str(tmp_path))).target_name) == set(TARGETS[:2])
     assert {name: len(read_csv_folder(tmp_path / name)) for name in reports} == reports
     with pytest.raises(ColumnError):

@@ -107,5 +107,6 @@ def test_the_command_line_offers_every_job_with_its_options():
 
 def test_the_command_line_runs_a_job(small_dir, tmp_path):
     arguments = ["split_train_validation", small_dir, "--share", "0.5", "--result-csv", str(tmp_path / "split")]
-    subprocess.run([sys.executable, "-m", "tabwright", *arguments], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    repository = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-m", "tabwright", *arguments], cwd=repository, check=True, timeout=300)
     assert read_csv_folder(tmp_path / "split").split.value_counts().nunique() == 1

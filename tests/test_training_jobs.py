@@ -90,17 +90,18 @@ def test_validation_predictions(spark, data_dir, data):
 
 
 def test_score_from_reloaded_bundle(spark, data_dir, tables, tmp_path):
-    found, test = prediction.score_from_reloaded_bundle(spark, data_dir, str(tmp_path), settings=FEW_TREES), "test_samples"
+    found = prediction.score_from_reloaded_bundle(spark, data_dir, str(tmp_path), settings=FEW_TREES)
     stored = {kind: stored_model(tmp_path / "bundle", kind) for kind in brute_force.KINDS[:3]}
-    expected = {f"{kind}_original": model.predict(tables[test]) for kind, model in stored.items()}
-    assert_same_rows(found, tables[test][["id"]].assign(**expected))
+    expected = {f"{kind}_original": model.predict(tables["test_samples"]) for kind, model in stored.items()}
+    assert_same_rows(found, tables["test_samples"][["id"]].assign(**expected))
 
 
 def test_rank_features(spark, data_dir, data, tmp_path):
     found = rows_of(ranking.rank_features(spark, data_dir, str(tmp_path))).sort_values("place")
     measures = found[["gain", "impurity", "permutation", "coefficient", "correlation"]]
     assert (measures.min() == 0).all() and (measures.max() == 1).all()
-    assert found.composite.tolist() == approx(measures.mean(axis=1).tolist()) and found.composite.is_monotonic_decreasing
+    assert found.composite.tolist() == approx(measures.mean(axis=1).tolist())
+    assert found.composite.is_monotonic_decreasing
     assert found.place.tolist() == list(range(1, 164))
     top = found.feature_name.tolist()[:20]
     assert read_json(tmp_path / "top_features.json") == {"x11_mean": top}
