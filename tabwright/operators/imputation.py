@@ -14,20 +14,16 @@ from tabwright.operators.selection import require_numeric
 from tabwright.operators.series import stack_values
 
 
-def pooled_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """All cells of the columns as a single series."""
-    require_numeric(df, columns)
-    return stack_values(df, columns).selectExpr("0 AS series", "value")
-
-
 def pooled_median(df: DataFrame, columns: Sequence[str]) -> float | None:
     """The exact median of all finite cells of the columns together; None if there are none."""
     return counted_pooled_median(df, columns)[1]
 
 
-def counted_pooled_median(df: DataFrame, columns: Sequence[str]) -> tuple[int, float | None]:
-    """The number of finite cells and their ``pooled_median``, from the same passes."""
-    [count], [[median]] = counted_quantiles(pooled_values(df, columns), 1, [0.5])
+def counted_pooled_median(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> tuple[int, float | None]:
+    """The number of finite cells and their median, whose rank may be off by ``rank_error`` of that number."""
+    require_numeric(df, columns)
+    pooled = stack_values(df, columns).selectExpr("0 AS series", "value")
+    [count], [[median]] = counted_quantiles(pooled, 1, [0.5], rank_error=rank_error)
     return count, float(median) if count else None
 
 

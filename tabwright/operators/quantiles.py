@@ -43,10 +43,10 @@ class _Grid:
         lower, upper = self._cell_of([math.floor(places[0]), math.ceil(places[1])])
         return self.low[lower], self.high[upper]
 
-    def locate(self, probability: float) -> tuple[float, float]:
+    def locate(self, probability: float, rank_error: float) -> tuple[float, float]:
         """Bounds on one quantile. They are equal once it is known."""
-        place = probability * (self.running_count[-1] - 1)
-        below, above = self._value_at(math.floor(place)), self._value_at(math.ceil(place))
+        place, slack = probability * (self.running_count[-1] - 1), rank_error * self.running_count[-1]
+        below, above = self._value_at(math.floor(place), slack), self._value_at(math.ceil(place), slack)
         if below is None or above is None:
             return self.bracket(probability, probability)
         value = below + (above - below) * (place - math.floor(place))
@@ -55,11 +55,13 @@ class _Grid:
     def _cell_of(self, rank):
         return np.searchsorted(self.running_count, rank, side="right")
 
-    def _value_at(self, rank: int) -> float | None:
+    def _value_at(self, rank: int, slack: float) -> float | None:
+        """A value at most ``slack`` places from a rank, if its cell's extremes reveal one."""
         cell = self._cell_of(rank)
-        if rank == self.running_count[cell] - 1 or self.low[cell] == self.high[cell]:
+        first, last = self.running_count[cell - 1] if cell else 0, self.running_count[cell] - 1
+        if last - rank <= slack or self.low[cell] == self.high[cell]:
             return self.high[cell]
-        return self.low[cell] if rank == (self.running_count[cell - 1] if cell else 0) else None
+        return self.low[cell] if rank - first <= slack else None
 
 
 def exact_quantiles(
@@ -75,9 +77,16 @@ def exact_quantiles(
 
 
 def counted_quantiles(
-    values: DataFrame, series_count: int, probabilities: Sequence[float], hints: np.ndarray | None = None
+    values: DataFrame,
+    series_count: int,
+    probabilities: Sequence[float],
+    hints: np.ndarray | None = None,
+    rank_error: float = 0.0,
 ) -> tuple[list[int], np.ndarray]:
-    """Each series' number of values, which the first pass yields anyway, and its ``exact_quantiles``."""
+    """Each series' number of values, which the first pass yields anyway, and its ``exact_quantiles``.
+
+    With a ``rank_error``, narrowing ends as soon as a value at most that share of n from the rank is known.
+    """
     quantiles = np.full((series_count, len(probabilities)), np.nan)
     bits = _leading_bits(series_count) if hints is None else MIN_LEADING_BITS
     grids = _count_cells(values, bits, hints)
@@ -86,7 +95,7 @@ def counted_quantiles(
         intervals = np.full((*quantiles.shape, 2), np.nan)
         for series, grid in grids.items():
             for place in np.flatnonzero(np.isnan(quantiles[series])):
-                low, high = grid.locate(probabilities[place])
+                low, high = grid.locate(probabilities[place], rank_error)
                 if low == high:
                     quantiles[series, place] = low
                 else:

@@ -5,16 +5,15 @@ Charts are not drawn here. Each job returns or writes the table that its chart w
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabwright.functions.columns import lookup
 from tabwright.operators.audit import column_audit
 from tabwright.operators.correlation import correlation_matrix
 from tabwright.operators.grouped import describe_by
-from tabwright.operators.imputation import pooled_values
+from tabwright.operators.imputation import counted_pooled_median
 from tabwright.operators.normality import SortedValues
 from tabwright.operators.profile import DIAGNOSIS_PERCENTS, Profile
 from tabwright.operators.quantiles import sketched_quantiles
@@ -173,16 +172,16 @@ def approximate_column_percentiles(spark: SparkSession, data_dir: str, *, rank_e
 
 
 def approximate_pooled_median(spark: SparkSession, data_dir: str, *, rank_error: float = 0.0001) -> DataFrame:
-    """Estimate each sample table's fill value, the median of all its feature cells, in one pass."""
-    tables, pools = (TRAIN, TEST, HOLDOUT), []
-    for series, table in enumerate(tables):
+    """Estimate each sample table's fill value, the median of all its feature cells, with a bounded rank error."""
+
+    def estimate(table: str) -> tuple:
         samples = load_table(spark, data_dir, table)
-        pools.append(pooled_values(samples, feature_columns(samples)).withColumn("series", F.lit(series)))
-    sketches = sketched_quantiles(reduce(DataFrame.union, pools), [0.5], rank_error)
-    names = local_frame(spark, enumerate(tables), "series int, table_name string")
-    return names.join(sketches, "series", "left").selectExpr(
-        "table_name", "coalesce(n, 0) AS n", "coalesce(missing_count, 0) AS missing_cells", "estimates[0] AS estimate"
-    )
+        features = feature_columns(samples)
+        n, median = counted_pooled_median(samples, features, rank_error)
+        return table, n, samples.count() * len(features) - n, median
+
+    rows = concurrently(spark, *(partial(estimate, table) for table in (TRAIN, TEST, HOLDOUT)))
+    return local_frame(spark, rows, "table_name string, n bigint, missing_cells bigint, estimate double")
 
 
 def _training_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
