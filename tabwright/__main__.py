@@ -66,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabwright", description="Profile, clean, model and score sample tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the job's input")
         command.add_argument("--result-csv", help="write the whole result to this new folder instead of showing it")

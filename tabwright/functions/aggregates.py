@@ -11,31 +11,30 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import quote
 
-_CONSTANT = "min({x}) = max({x})"
-
+# SQL templates over a column ``x``, its count ``n`` and the test whether it is ``constant``.
 _MOMENTS = {
     "n": "count({x})",
     "missing_count": "count(*) - count({x})",
-    "mean": f"if({_CONSTANT}, min({{x}}), avg({{x}}))",
-    "std": f"if(count({{x}}) > 1 AND {_CONSTANT}, 0D, stddev_samp({{x}}))",
-    "population_std": f"if({_CONSTANT}, 0D, stddev_samp({{x}}) * sqrt(1 - try_divide(1, {{n}})))",
+    "mean": "if({constant}, min({x}), avg({x}))",
+    "std": "if({n} > 1 AND {constant}, 0D, sqrt(var_samp({x})))",
+    "population_std": "if({constant}, 0D, sqrt(try_divide(var_samp({x}) * ({n} - 1), {n})))",
     "min_value": "min({x})",
     "max_value": "max({x})",
-    "skewness": f"""
-        CASE WHEN {{n}} < 3 THEN NULL WHEN {_CONSTANT} THEN 0D
-        ELSE skewness({{x}}) * sqrt({{n}} * ({{n}} - 1)) / ({{n}} - 2) END""",
-    "kurtosis": f"""
-        CASE WHEN {{n}} < 4 THEN NULL WHEN {_CONSTANT} THEN 0D
-        ELSE (({{n}} + 1) * kurtosis({{x}}) + 6) * ({{n}} - 1) / (({{n}} - 2) * ({{n}} - 3)) END""",
+    "skewness": """
+        CASE WHEN {n} < 3 THEN NULL WHEN {constant} THEN 0D
+        ELSE skewness({x}) * sqrt({n} * ({n} - 1)) / ({n} - 2) END""",
+    "kurtosis": """
+        CASE WHEN {n} < 4 THEN NULL WHEN {constant} THEN 0D
+        ELSE (({n} + 1) * kurtosis({x}) + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3)) END""",
 }
 
+# In these, ``x`` is the label and ``error`` the prediction minus the label.
 _ERRORS = {
-    "n": "count({error})",
+    "n": "count({x})",
     "mean_error": "avg({error})",
-    "r2": f"""
-        CASE WHEN count({{error}}) < 2 THEN NULL
-        WHEN {_CONSTANT} THEN if(avg(abs({{error}})) = 0, 1D, 0D)
-        ELSE 1 - try_divide(avg({{error}} * {{error}}), var_pop({{x}})) END""",
+    "r2": """
+        CASE WHEN {n} < 2 THEN NULL WHEN {constant} THEN if(avg(abs({error})) = 0, 1D, 0D)
+        ELSE 1 - try_divide(avg({error} * {error}), var_pop({x})) END""",
     "rmse": "sqrt(avg({error} * {error}))",
     "mae": "avg(abs({error}))",
 }
@@ -50,7 +49,7 @@ def moment(field: str, value: str) -> Column:
     ``min_value``, ``max_value``, ``skewness`` and ``kurtosis``. The last two are bias-corrected: they are null under
     three and four values, and otherwise 0 for a constant column.
     """
-    return F.expr(_MOMENTS[field].format(x=quote(value), n=f"double(count({quote(value)}))"))
+    return F.expr(_fill(_MOMENTS[field], quote(value)))
 
 
 def moments(value: str, *fields: str) -> list[Column]:
@@ -65,4 +64,8 @@ def errors(label: str, prediction: str, *fields: str, suffix: str = "") -> list[
     """
     error = f"(double({quote(prediction)}) - {quote(label)})"
     paired_label = f"if({quote(prediction)} IS NULL, NULL, {quote(label)})"
-    return [F.expr(f"{_ERRORS[field].format(error=error, x=paired_label)} AS {field}{suffix}") for field in fields]
+    return [F.expr(f"{_fill(_ERRORS[field], paired_label, error=error)} AS {field}{suffix}") for field in fields]
+
+
+def _fill(template: str, x: str, **more: str) -> str:
+    return template.format(x=x, n=f"double(count({x}))", constant=f"min({x}) = max({x})", **more)

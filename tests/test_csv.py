@@ -102,6 +102,7 @@ def test_a_written_table_reads_back_without_loss(spark, tmp_path):
     df = numbers(spark, **{"a.b": values}).selectExpr(f"id + {2**62} AS id", "`a.b`", f"r'{text}' AS note")
     write_table(df.repartition(3), str(tmp_path / "table"))
     back = read_table(spark, str(tmp_path / "table"), df.schema)
+    assert back.count() == len(back.select("note", "id").collect()) == 7
     assert values_of(back, "a.b") == [*values[:-1], None]
     assert values_of(back, "id") == [2**62 + place for place in range(1, 8)]
     assert set(values_of(back, "note")) == set(read_csv_folder(tmp_path / "table").note) == {text}

@@ -157,6 +157,14 @@ def test_degenerate_labels_give_constant_models(spark, labels):
         assert model.predictor.predict(np.array([[0.0], [9.0]])) == approx([label] * 2)
 
 
+def test_shards_without_training_or_validation_rows_do_no_harm(spark):
+    tiny = prepare_target(numbers(spark, x=range(10), y=range(1, 11)), "id", ["x"], "y")
+    settings, x = BoostingSettings(2, None, max_depth=2, row_share=1), np.arange(10.0)[:, None]
+    with BinnedShards(tiny, shards=1) as whole, BinnedShards(tiny, shards=16) as scattered:
+        assert boost(scattered, settings).ensemble.predict(x) == approx(boost(whole, settings).ensemble.predict(x))
+        assert np.corrcoef(grow_forest(scattered, ForestSettings(trees=10)).predict(x), x[:, 0])[0, 1] > 0.8
+
+
 def test_training_needs_two_labelled_rows(spark):
     with pytest.raises(ValueError, match="at least two"):
         fit_classic_models(prepare_target(numbers(spark, x=[1, 2], y=[1, None]), "id", ["x"], "y"))
