@@ -23,6 +23,14 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    @property
+    def address(self) -> str:
+        """The location with its file system spelled out, so that it means the same in every process."""
+        return self._file_system.makeQualified(self._path_class(self.location)).toString()
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._path_class(self.location))
+
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(name))
 
