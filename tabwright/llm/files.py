@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 from tabwright.runtime.storage import Folder
@@ -48,4 +48,6 @@ def new_file(address: str) -> Iterator[pa.NativeFile]:
 
 
 def _resolve(address: str) -> tuple[FileSystem, str]:
+    if address.startswith("/"):
+        return LocalFileSystem(), address
     return FileSystem.from_uri(quote(address, safe="/:@").replace("s3a://", "s3://", 1))
