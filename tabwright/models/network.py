@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -41,22 +42,32 @@ class Network:
     def nbytes(self) -> int:
         return sum(array.nbytes for layer in self.layers for array in layer)
 
-    def predict(self, matrix: np.ndarray) -> np.ndarray:
-        """The outputs under the stored normalization statistics, without dropout."""
-        # Products of one fixed shape round a row the same way in whichever batch it arrives.
-        padded = np.pad(matrix, ((0, -len(matrix) % _TILE_ROWS), (0, 0)))
-        outputs = np.empty(len(padded))
-        *hidden, last = self.layers
-        for start in range(0, len(padded), _TILE_ROWS):
-            signal = padded[start : start + _TILE_ROWS]
-            for layer in hidden:
-                signal = signal @ layer.weights.T
-                signal += layer.bias - layer.norm_mean
-                signal *= layer.norm_gain / np.sqrt(layer.norm_var + NORM_EPSILON)
-                signal += layer.norm_shift
-                np.maximum(signal, 0, out=signal)
-            outputs[start : start + _TILE_ROWS] = (signal * last.weights).sum(axis=1) + last.bias
-        return outputs[: len(matrix)]
+    def predict(self, matrix: np.ndarray, repeatable: bool = True) -> np.ndarray:
+        """The outputs under the stored normalization statistics, without dropout.
+
+        A matrix product may round a row differently by its place in the batch. If ``repeatable``, each product is
+        put together from exact ones, so equal rows get equal outputs on any machine, at three times the cost.
+        """
+        outputs = np.empty(len(matrix))
+        for start in range(0, len(matrix), _TILE_ROWS):
+            signal = matrix[start : start + _TILE_ROWS].astype(np.float64)
+            for place, layer in enumerate(self.layers):
+                if repeatable:
+                    (high, low), (high_weights, low_weights) = _split(signal), self._split_weights[place]
+                    signal = high @ high_weights.T + (high @ low_weights.T + low @ high_weights.T)
+                else:
+                    signal = signal @ layer.weights.T
+                if len(layer.norm_gain):
+                    signal += layer.bias - layer.norm_mean
+                    signal *= layer.norm_gain / np.sqrt(layer.norm_var + NORM_EPSILON)
+                    signal += layer.norm_shift
+                    np.maximum(signal, 0, out=signal)
+            outputs[start : start + _TILE_ROWS] = signal[:, 0] + self.layers[-1].bias
+        return outputs
+
+    @cached_property
+    def _split_weights(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [_split(layer.weights) for layer in self.layers]
 
 
 class Learner:
@@ -151,6 +162,19 @@ def network_of(widths: Sequence[int], values: np.ndarray) -> Network:
     return Network(_layer_views(widths, values.astype(np.float64)))
 
 
+def _split(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's leading and following bits, after Ozaki et al. (2012).
+
+    A part holds small multiples of one power of two per row, so the dot product of two parts fits a double exactly,
+    in any order of summation. Adding and subtracting a large number rounds to that power.
+    """
+    bits = (53 - (matrix.shape[1] - 1).bit_length()) // 2
+    coarse = np.ldexp(1.5, np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1] + 52 - bits)
+    fine = coarse / 2**bits
+    high = matrix + coarse - coarse
+    return high, matrix - high + fine - fine
+
+
 def _layer_shapes(widths: Sequence[int]) -> list[list[tuple[int, ...]]]:
     sizes = list(itertools.pairwise(widths))
     return [

@@ -11,6 +11,7 @@ import copy
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -21,22 +22,32 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column, raw_array
 from tabwright.operators.preparation import TrainingSet
+from tabwright.runtime.parallel import cached
 from tabwright.runtime.partials import Batches, as_matrix, emit_partials, fold_partitions
-from tabwright.runtime.session import checkpoint, ship_package
+from tabwright.runtime.scratch import Scratch
+from tabwright.runtime.session import ship_package
 
 BLOCK_ROWS = 32_768
 MAX_SHARD_ROWS = 2**22
 
 
 class Block(NamedTuple):
-    """Some training and validation rows. ``number`` is unique, and seeds whatever is drawn for these rows."""
+    """Some training and validation rows. ``number`` is unique, and ``row_hashes`` are those of the training rows."""
 
     number: tuple[int, int]
+    row_hashes: np.ndarray
     inputs: np.ndarray
     labels: np.ndarray
     val_inputs: np.ndarray
     val_labels: np.ndarray
 
+    def uniforms(self, *seed: int) -> np.ndarray:
+        """A draw from [0, 1) per training row, by SplitMix64, that depends only on the row's key and the seed."""
+        bits = self.row_hashes + np.random.SeedSequence(seed).generate_state(1, np.uint64)
+        bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+        bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+        return (bits >> 11) / 2**53
+
 
 def shard_count(rows: int, rows_per_merge: int) -> int:
     """Choose how many shards to use, given how many rows cost as much to process as one result costs to merge.
@@ -44,12 +55,7 @@ def shard_count(rows: int, rows_per_merge: int) -> int:
     More shards shorten the tasks but lengthen the merge; the sum is least near the square root.
     """
     balanced = 2 ** round(math.log2(max(rows / rows_per_merge, 1)) / 2)
-    return max(balanced, math.ceil(rows / MAX_SHARD_ROWS))
-
-
-def deal(rows: DataFrame, count: int) -> DataFrame:
-    """Deal rows to ``count`` partitions by their ``row_hash``, and sort each partition by it."""
-    return rows.repartitionById(count, F.expr(f"int(pmod(row_hash, {count}))")).sortWithinPartitions("row_hash")
+    return max(2, balanced, math.ceil(rows / MAX_SHARD_ROWS))
 
 
 def in_blocks(batches: Batches, size: int) -> Iterator[pa.Table]:
@@ -66,20 +72,18 @@ def in_blocks(batches: Batches, size: int) -> Iterator[pa.Table]:
 
 
 class Shards:
-    """A training set as cached blocks. Use it in a ``with`` block, which frees the cache at its end.
+    """A training set as stored blocks. Use it in a ``with`` block, which frees its cache and its files at the end.
 
     ``encode`` maps a row-by-feature matrix of filled cells to one of ``dtype``. With ``order`` "F" the blocks keep
-    each feature's values together, with "C" each row's.
+    each feature's values together, with "C" each row's. The rows are dealt to ``turns`` sets of ``count`` shards,
+    for algorithms that take them one after another; the first set is cached.
     """
 
-    def __init__(
-        self, data: TrainingSet, count: int, encode: Callable[[np.ndarray], np.ndarray], dtype: type, order: str
-    ):
+    def __init__(self, data: TrainingSet, count: int, encode: Callable, dtype: type, order: str, turns: int = 1):
         data.require_training_rows()
-        ship_package(data.table.sparkSession)
-        self.data = data
-        self.count = count
-        width, fill_value = len(data.features), data.fill_value
+        spark, width, fill_value = data.table.sparkSession, len(data.features), data.fill_value
+        ship_package(spark)
+        self.data, self.count, self.turns = data, count, turns
         rows = data.labelled.select(
             F.xxhash64(column(data.key)).alias("row_hash"),
             data.label.alias("label"),
@@ -90,31 +94,56 @@ class Shards:
             lambda batches: (_encode(batch, width, fill_value, encode) for batch in batches),
             "row_hash bigint, label double, is_validation boolean, cells binary",
         )
-        blocks = deal(encoded, count).mapInArrow(lambda batches: _pack(batches, width, dtype, order), "block binary")
-        # After the checkpoint, a lost executor costs one reread of its blocks instead of a new scan and shuffle.
-        self.blocks = checkpoint(blocks).persist()
+        dealt = encoded.repartitionById(count * turns, F.expr(f"int(pmod(row_hash, {count * turns}))"))
+        blocks = dealt.sortWithinPartitions("row_hash").mapInArrow(
+            lambda batches: _pack(batches, width, dtype, order), "shard int, place int, block binary"
+        )
+        # With the blocks stored, a lost executor costs one reread of them instead of a new scan of the table.
+        self._scratch = Scratch(spark, "shards")
+        self._stored = self._scratch.store(blocks.withColumn("turn", F.expr(f"shard div {count}")), "turn")
+        self.blocks = self._blocks_in(0).persist()
 
     def __enter__(self):
         return self
 
-    def __exit__(self, *_):
+    def __exit__(self, *failure):
         self.blocks.unpersist()
+        self._scratch.__exit__(*failure)
 
-    def revised(self, revise: Callable[[Block], Block]) -> Self:
+    def by_turn(self) -> Iterator[Self]:
+        """The sets of shards, one after another."""
+        yield self
+        yield from (self._with_blocks(self._blocks_in(turn)) for turn in range(1, self.turns))
+
+    @contextmanager
+    def revised(self, revise: Callable[[Block], Block]) -> Iterator[Self]:
         """A copy with every block changed. It is cached by its first pass, and a lost block is derived again."""
-        changed = copy.copy(self)
-        changed.blocks = self.blocks.mapInArrow(
+        blocks = self.blocks.mapInArrow(
             lambda batches: (_block_row(revise(block)) for block in _unpack(batches)), self.blocks.schema
-        ).persist()
-        return changed
+        )
+        with cached(blocks):
+            yield self._with_blocks(blocks)
 
     def fold(self, summarize: Callable[[Block], Any], merge: Callable[[Any, Any], Any]) -> Any:
         """Summarize every block and merge the summaries, in one Spark job."""
         return fold_partitions(self.blocks, summarize, merge, parts=self.count, unpack=_unpack)
 
-    def emit(self, summarize: Callable[[Iterator[Block]], Iterator[tuple[int, Any]]]) -> DataFrame:
-        """Turn each shard's blocks into keyed partial results."""
-        return emit_partials(self.blocks, lambda batches: summarize(_unpack(batches)))
+    def fold_shards(self, summarize: Callable[[Iterator[Block]], Any], merge: Callable[[Any, Any], Any]) -> Any:
+        """Like ``fold``, but ``summarize`` takes all blocks of a shard in their order."""
+        return fold_partitions(self.blocks, summarize, merge, parts=self.count, unpack=lambda rows: [_unpack(rows)])
+
+    def emit(self, summarize: Callable[[Iterator[Block]], Iterator[tuple[int, Any]]], tasks: int) -> DataFrame:
+        """Share the shards among some tasks, each of which turns its blocks into keyed partial results."""
+        return emit_partials(self.blocks.coalesce(tasks), lambda batches: summarize(_unpack(batches)))
+
+    def _blocks_in(self, turn: int) -> DataFrame:
+        blocks = self._stored.where(F.col("turn") == turn).drop("turn")
+        return blocks.repartitionById(self.count, F.col("shard") % self.count).sortWithinPartitions("place")
+
+    def _with_blocks(self, blocks: DataFrame) -> Self:
+        changed = copy.copy(self)
+        changed.blocks = blocks
+        return changed
 
 
 def _encode(batch: pa.RecordBatch, width: int, fill_value: float, encode: Callable) -> pa.RecordBatch:
@@ -131,11 +160,13 @@ def _pack(batches: Batches, width: int, dtype: type, order: str) -> Batches:
         inputs = np.frombuffer(cells.buffers()[1], dtype).reshape(-1, width)[cells.offset :][: len(cells)]
         labels, held_out = rows["label"].to_numpy(), rows["is_validation"].to_numpy()
         training, validation = (np.array(inputs[side], order=order) for side in (~held_out, held_out))
-        yield _block_row(Block((shard, place), training, labels[~held_out], validation, labels[held_out]))
+        hashes = rows["row_hash"].to_numpy()[~held_out].view(np.uint64)
+        yield _block_row(Block((shard, place), hashes, training, labels[~held_out], validation, labels[held_out]))
 
 
 def _block_row(block: Block) -> pa.RecordBatch:
-    return pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+    shard, place = np.array(block.number, np.int32)[:, None]
+    return pa.record_batch({"shard": shard, "place": place, "block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
 
 def _unpack(batches: Batches) -> Iterator[Block]:

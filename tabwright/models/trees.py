@@ -8,7 +8,7 @@ import numpy as np
 
 # A tree is an array of nodes with the root in place 0. A row goes left if its value of ``feature`` is at most
 # ``threshold``; a leaf has feature -1. ``weight`` and ``gain`` are the training rows that reached the node and
-# the fall in squared error from its split. Only training knows them; they are 0 in a loaded tree.
+# the fall in squared error from its split. A loaded tree has no weights, and NaN for gains that were not saved.
 NODE = np.dtype(
     [
         ("feature", np.int32),
@@ -65,6 +65,12 @@ class Router:
             nodes = self.step(nodes, columns.take(starts.take(nodes) + rows))
         return nodes
 
+    def slots(self, columns: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The place of every row's leaf among ``nodes``, or -1 if it is not among them."""
+        slot_of_node = np.full(len(self.values), -1)
+        slot_of_node[nodes] = np.arange(len(nodes))
+        return slot_of_node.take(self.leaves(columns))
+
     def predict(self, columns: np.ndarray) -> np.ndarray:
         return self.values.take(self.leaves(columns))
 

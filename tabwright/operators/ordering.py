@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import quote
-from tabwright.runtime.session import checkpoint
+from tabwright.runtime.scratch import frozen
 from tabwright.runtime.small_tables import broadcast_if_small
 
 
@@ -17,21 +17,21 @@ def with_places(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> D
 
     A window would send a whole group to one task. Here a range sort spreads each group over as many partitions as
     it needs, and every partition's run of a group is then shifted by the rows before it. End ``order`` with a
-    unique key, so that a heavily repeated value is spread too. Meant for few, large groups.
+    unique key, so that a heavily repeated value is spread too. Meant for few, large groups, or for none.
     """
-    group = f"struct({', '.join(map(quote, groups))})"
+    group = f"struct({', '.join(map(quote, groups)) or 'true'})"
     numbered = df.orderBy(*map(quote, [*groups, *order])).selectExpr(
         "*", f"{group} AS _group", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _row"
     )
     # Range bounds are sampled, so the sorted rows are frozen: counting and numbering must see the same partitions.
-    frozen = checkpoint(numbered)
-    runs = frozen.groupBy("_group", "_part").agg(F.expr("min(_row) AS first_row"), F.expr("count(*) AS rows"))
+    numbered = frozen(numbered)
+    runs = numbered.groupBy("_group", "_part").agg(F.expr("min(_row) AS first_row"), F.expr("count(*) AS rows"))
     shifts = runs.selectExpr(
         "_group",
         "_part",
         "sum(rows) OVER (PARTITION BY _group ORDER BY _part) - rows - first_row + 1 AS _shift",
         "sum(rows) OVER (PARTITION BY _group) AS n",
     )
-    return frozen.join(broadcast_if_small(shifts), ["_group", "_part"]).selectExpr(
+    return numbered.join(broadcast_if_small(shifts), ["_group", "_part"]).selectExpr(
         *map(quote, df.columns), "_row + _shift AS place", "n"
     )

@@ -23,6 +23,7 @@ QUARTILES = (0.25, 0.75)
 # The first grid rounds values to a few leading bits. All series together get about this many cells per doubling.
 CELLS_PER_OCTAVE = 2048
 MIN_LEADING_BITS = 5
+BINNING_BITS = 8
 
 # Later grids slice each open interval. All intervals together get at most MAX_CELLS slices.
 MAX_SLICES = 16_384
@@ -52,6 +53,33 @@ class _Grid:
         value = below + (above - below) * (place - math.floor(place))
         return value, value
 
+    @property
+    def counts(self) -> np.ndarray:
+        return np.diff(self.running_count, prepend=0)
+
+    def coarse_cells(self, bins: int) -> np.ndarray:
+        """The cells of several values that outweigh a bin, or all such cells while bins would stay unused."""
+        is_needed = (self.counts * bins > self.running_count[-1]) | (len(self.low) < bins)
+        return np.flatnonzero(is_needed & (self.low < self.high))
+
+    def refined_by(self, other: _Grid) -> _Grid:
+        """The same values, cut wherever either grid cuts them."""
+        ends = np.concatenate([self.running_count, other.running_count])
+        starts = ends - np.concatenate([self.counts, other.counts])
+        opening, closing = (np.unique(ranks, return_index=True)[1] for ranks in (starts, ends))
+        return _Grid(np.append(self.low, other.low)[opening], np.append(self.high, other.high)[closing], ends[closing])
+
+    def edges(self, bins: int) -> np.ndarray:
+        """Cut on both sides of each heavy tie, and spend the remaining bins evenly on the other values."""
+        cuts = np.arange(len(self.low) - 1)
+        if len(self.low) > bins:
+            is_heavy = self.counts * bins > 2 * self.running_count[-1]
+            around, light = np.flatnonzero(is_heavy[:-1] | is_heavy[1:]), np.where(is_heavy, 0, self.counts).cumsum()
+            even = light.searchsorted(np.linspace(0, light[-1], bins - len(around) + 1)[1:-1])
+            cuts = np.union1d(around, np.minimum(even, cuts[-1]))
+        below, above = self.high[cuts], self.low[cuts + 1]
+        return np.clip(below / 2 + above / 2, below, np.nextafter(above, -np.inf))
+
     def _cell_of(self, rank):
         return np.searchsorted(self.running_count, rank, side="right")
 
@@ -116,6 +144,26 @@ def quantile_brackets(
     return brackets
 
 
+def bin_edges(values: DataFrame, series_count: int, bins: int) -> np.ndarray:
+    """Return a series-by-edge matrix that cuts all values of each series into at most ``bins`` bins of like size.
+
+    A series with no more distinct values than bins gets a bin for each, however rare it is. Edges lie halfway
+    between two values, and unused ones are infinite.
+    """
+    grids = _count_cells(values, BINNING_BITS, None)
+    while coarse := {series: cells for series, grid in grids.items() if len(cells := grid.coarse_cells(bins))}:
+        intervals = np.full((series_count, max(map(len, coarse.values())), 2), np.nan)
+        for series, cells in coarse.items():
+            intervals[series, : len(cells)] = np.column_stack([grids[series].low[cells], grids[series].high[cells]])
+        finer = _count_cells(values.where(F.col("series").isin(*map(int, coarse))), None, intervals)
+        grids |= {series: grids[series].refined_by(grid) for series, grid in finer.items()}
+    edges = np.full((series_count, bins - 1), np.inf)
+    for series, grid in grids.items():
+        found = grid.edges(bins)
+        edges[series, : len(found)] = found
+    return edges
+
+
 def sketched_quantiles(values: DataFrame, probabilities: Sequence[float], rank_error: float) -> DataFrame:
     """Return ``series``, ``n``, ``missing_count`` and ``estimates``, in one pass.
 

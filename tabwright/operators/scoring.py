@@ -132,8 +132,7 @@ def to_long(predictions: DataFrame, models: Sequence[Model]) -> DataFrame:
 def preview_predictions(scored: DataFrame, key: str, n: int | None = 5) -> DataFrame:
     """The ``n`` rows with the lowest keys, or all rows for None, numbered by ``place``."""
     if n is None:
-        numbered = with_places(scored.withColumn("_all", F.lit(True)), ["_all"], [key])
-        return numbered.selectExpr("place", *map(quote, scored.columns))
+        return with_places(scored, [], [key]).selectExpr("place", *map(quote, scored.columns))
     lowest = scored.orderBy(column(key)).limit(n).toArrow()
     places = pa.array(range(1, lowest.num_rows + 1), pa.int32())
     return scored.sparkSession.createDataFrame(lowest.add_column(0, "place", places))

@@ -28,7 +28,7 @@ from tabwright.operators.scoring import SPACES
 from tabwright.plans.preparation import load_training_set
 from tabwright.plans.training import BUNDLE
 from tabwright.runtime.parallel import concurrently, spread
-from tabwright.runtime.session import checkpoint
+from tabwright.runtime.scratch import frozen
 from tabwright.runtime.small_tables import pin
 from tabwright.schema import DEFAULT_TARGET, KEY, SITE, TARGETS
 from tabwright.sources.bundles import load_bundle, save_bundle
@@ -168,7 +168,7 @@ def score_with_network(
     """
     output = JobOutput.of(spark, output_dir, "score_with_network")
     batch = Batch.load(spark, data_dir, TEST, model_dir, [target], ["network"], saved_fill)
-    scored = checkpoint(batch.score_long(KEY))
+    scored = frozen(batch.score_long(KEY))
     predictions = scored.select(KEY, F.col("predicted_original").alias(target))
     concurrently(
         spark,
@@ -236,6 +236,16 @@ def preview_predictions(
     return scoring.preview_predictions(scored.selectExpr(KEY, "actual", "network_original AS predicted"), KEY, n)
 
 
+def prediction_series(
+    spark: SparkSession, data_dir: str, *, target: str = DEFAULT_TARGET, model_dir: str | None = None
+) -> DataFrame:
+    """Give the three models' test predictions as series, with the samples numbered from 0 by ascending id."""
+    batch = Batch.load(spark, data_dir, TEST, model_dir, [target], CLASSIC_KINDS)
+    # Sorting reads its input twice, so the predictions are stored instead of being scored again.
+    numbered = scoring.to_long(scoring.preview_predictions(frozen(batch.score(KEY)), KEY, None), batch.models)
+    return numbered.selectExpr("model_kind", "place - 1 AS row_no", KEY, "predicted_original AS prediction")
+
+
 def predicted_versus_actual(
     spark: SparkSession,
     data_dir: str,
@@ -279,11 +289,11 @@ def predict_all_targets(
 ) -> DataFrame:
     """Predict every target of the test rows with the saved model that does best on the hold-out table.
 
-    A target without any model is null. Writes the CSV folders ``predictions`` and ``chosen_models``.
+    Every target needs a model of every kind. Writes the CSV folders ``predictions`` and ``chosen_models``.
     """
     output = JobOutput.of(spark, output_dir, "predict_all_targets")
     test = load_table(spark, data_dir, TEST)
-    holdout = Batch.load(spark, data_dir, HOLDOUT, model_dir, None, MODEL_KINDS)
+    holdout = Batch.load(spark, data_dir, HOLDOUT, model_dir, TARGETS, MODEL_KINDS)
     winners, fill_value = concurrently(
         spark,
         lambda: pin(_rank_on_holdout(holdout).where("place = 1")),
@@ -291,8 +301,7 @@ def predict_all_targets(
     )
     chosen = {row.target_name: row.model_kind for row in winners.collect()}
     models = [model for model in holdout.models if chosen[model.target] == model.kind]
-    columns = dict.fromkeys(TARGETS, F.lit(None).cast("double"))
-    columns.update({m.target: m.in_target_units(F.expr(f"outputs[{place}]")) for place, m in enumerate(models)})
+    columns = {m.target: m.in_target_units(F.expr(f"outputs[{place}]")) for place, m in enumerate(models)}
     outputs = test.select(KEY, scoring.model_outputs(test, models, fill_value).alias("outputs"))
     predictions = outputs.withColumns(columns).drop("outputs")
     path, _ = concurrently(
@@ -328,7 +337,7 @@ def _write_predictions(output: JobOutput, predictions: DataFrame, models: Sequen
 
 def _prediction_profile(spark: SparkSession, data_dir: str, target: str, model_dir: str | None) -> Profile:
     """A profile makes several passes, so the few prediction columns are stored instead of being scored again."""
-    predictions = checkpoint(Batch.load(spark, data_dir, TEST, model_dir, [target], CLASSIC_KINDS).score())
+    predictions = frozen(Batch.load(spark, data_dir, TEST, model_dir, [target], CLASSIC_KINDS).score())
     return Profile(predictions, [View((kind,), f"{kind}_original") for kind in CLASSIC_KINDS], ["model_kind"])
 
 

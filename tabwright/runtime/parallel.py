@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_ACTIONS) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     if len(actions) <= 1:
         return [action() for action in actions]
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -99,6 +99,19 @@ def fold_partitions(
     return _merge_all(merge, (partial for _, partial in collect_partials(partials)))
 
 
+def fold_groups(
+    df: DataFrame, summarize: Callable[[pa.Table], Any], merge: Callable[[Any, Any], Any], *, groups: int
+) -> Any:
+    """Like ``fold_partitions``, for groups of bounded size that the column ``part`` numbers from 0."""
+    ship_package(df.sparkSession)
+
+    def summarize_group(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_partial_row(0, rows["part"][0].as_py(), summarize(rows))])
+
+    partials = thin_partials(df.groupBy("part").applyInArrow(summarize_group, PARTIAL_SCHEMA), merge, parts=groups)
+    return _merge_all(merge, (partial for _, partial in collect_partials(partials)))
+
+
 @cache
 def _settle_worker() -> None:
     """Spark collects garbage after every task. Exempting the loaded modules makes that cheap for short tasks."""

@@ -33,10 +33,10 @@ class Scratch(Folder):
         self._file_system.cancelDeleteOnExit(self._root)
         self._file_system.delete(self._root, True)
 
-    def store(self, df: DataFrame) -> DataFrame:
+    def store(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute a DataFrame once, as a Parquet table, and return a scan of it."""
         path = self.path(f"table-{next(self._numbers)}")
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def store_counted(self, df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -44,3 +44,8 @@ class Scratch(Folder):
         written = Observation()
         stored = self.store(df.observe(written, F.count_if(F.lit(True) if where is None else where).alias("rows")))
         return stored, written.get["rows"]
+
+
+def frozen(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once, and keep its rows in the shared folder until the application ends."""
+    return Scratch(df.sparkSession, "frozen").store(df)

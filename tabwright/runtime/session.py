@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from importlib import resources
 from importlib.resources.abc import Traversable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tabwright.runtime.storage import Folder
 
@@ -61,16 +61,6 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{_PACKAGE}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Freeze a DataFrame's rows and partitions in the shared folder, where they outlive any executor."""
-    context = df.sparkSession.sparkContext
-    with _setup_lock:
-        location = shared_folder(df.sparkSession)
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(location)
-    return df.checkpoint()
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, once per application."""
     context = spark.sparkContext
@@ -83,6 +73,7 @@ def ship_package(spark: SparkSession) -> None:
             _add_sources(archive, resources.files(_PACKAGE), _PACKAGE)
         folder = Folder(spark, new_shared_path(spark, "package"))
         folder.write_bytes(f"{_PACKAGE}-workers.zip", content.getvalue())
+        folder.remove_at_exit(f"{_PACKAGE}-workers.zip")
         context.addPyFile(folder.path(f"{_PACKAGE}-workers.zip"))
         _shipped_to.add(application)
 

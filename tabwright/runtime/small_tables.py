@@ -19,20 +19,20 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table([pa.array(cells) for cells in columns], names=fields.names), fields)
 
 
+def fetch(report: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> pa.Table:
+    """Bring a small table from the executors, and refuse one that is not small."""
+    rows = report.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
+        raise ValueError(f"Expected a report of at most {max_rows} rows")
+    return rows
+
+
 def pin(report: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
     """Compute a small report once, so that writing, reshaping and returning it do not scan its input again."""
-    pinned = _pin_if_small(report, max_rows)
-    if pinned is None:
-        raise ValueError(f"Expected a report of at most {max_rows} rows")
-    return pinned
+    return report.sparkSession.createDataFrame(fetch(report, max_rows), report.schema)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
     """Mark a narrow join side for broadcast if it proves small; otherwise leave it to a shuffle join."""
-    pinned = _pin_if_small(df, max_rows)
-    return df if pinned is None else F.broadcast(pinned)
-
-
-def _pin_if_small(df: DataFrame, max_rows: int) -> DataFrame | None:
     rows = df.limit(max_rows + 1).toArrow()
-    return df.sparkSession.createDataFrame(rows, df.schema) if rows.num_rows <= max_rows else None
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if rows.num_rows <= max_rows else df

@@ -57,6 +57,7 @@ class Folder:
         """
         if self.exists(name):
             self.move(name, f"_replaced/{name}-{uuid.uuid4().hex}")
+        self._written.add(name)
         return self.path(name)
 
     def read_bytes(self, name: str) -> bytes:
@@ -69,7 +70,6 @@ class Folder:
         self._create(draft, content)
         self.vacate(name)
         self.move(draft, name)
-        self._written.add(name)
 
     def read_json(self, name: str) -> Any:
         return json.loads(self.read_bytes(name))
@@ -78,11 +78,16 @@ class Folder:
         self.write_bytes(name, json.dumps(document, indent=2, ensure_ascii=False).encode())
 
     def discard(self, name: str) -> None:
-        """Remove a file that this object wrote. Any other file is left alone."""
+        """Remove a file or folder that was written through this object. Any other is left alone."""
         if name in self._written:
-            self._file_system.delete(self._hadoop_path(name), False)
+            self._file_system.delete(self._hadoop_path(name), True)
             self._written.remove(name)
 
+    def remove_at_exit(self, name: str) -> None:
+        """Like ``discard``, but only when the application ends."""
+        if name in self._written:
+            self._file_system.deleteOnExit(self._hadoop_path(name))
+
     def _create(self, name: str, content: bytes) -> None:
         path = self._file_system.makeQualified(self._hadoop_path(name))
         if path.toUri().getScheme() == "file":

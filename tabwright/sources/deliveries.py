@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.runtime.session import checkpoint
+from tabwright.runtime.scratch import frozen
 from tabwright.runtime.small_tables import broadcast_if_small
 from tabwright.schema import FEATURES, KEY, MEASUREMENT_FIELDS, MEASUREMENTS
 from tabwright.sources.csv_files import inferred_type, integer_sql, is_gap_sql, is_number_sql
@@ -44,16 +44,14 @@ def number_lines(located: DataFrame) -> DataFrame:
     A large file is read by many tasks. Each numbers its own split, and the line counts of the earlier splits give
     the offset, so no file has to pass through one task.
     """
-    counted = located.withColumn("position", F.monotonically_increasing_id())
+    # Positions hold their task's number, and files may be packed into tasks differently on every read.
+    counted = frozen(located.withColumn("position", F.monotonically_increasing_id()))
     blocks = counted.groupBy("file_name", "block").agg(F.expr("min(position) AS first"), F.expr("count(*) AS lines"))
     shifts = blocks.selectExpr(
         "file_name", "block", "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - lines - first + 1 AS shift"
     )
-    return counted.join(broadcast_if_small(shifts), ["file_name", "block"], "left").selectExpr(
-        "file_name",
-        "position + coalesce(shift, raise_error('The files were split differently in two reads')) AS line_no",
-        "line_text",
-    )
+    numbered = counted.join(broadcast_if_small(shifts), ["file_name", "block"])
+    return numbered.selectExpr("file_name", "position + shift AS line_no", "line_text")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,6 +118,11 @@ def file_tally(judged: DataFrame) -> DataFrame:
     )
 
 
+def delivered_columns(lines: DataFrame) -> DataFrame:
+    """Each ``file_name`` with every distinct ``column_name`` of its header, in the standard spelling."""
+    return _headers(_with_text(lines)).selectExpr("file_name", "explode(array_distinct(bound)) AS column_name")
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """For every header cell of every file: its name, its gaps and the narrowest type that holds all its cells.
 
@@ -138,13 +141,17 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_cells(lines: DataFrame) -> DataFrame:
-    """Split every line into ``cells`` and put its file's header beside it."""
+def _with_text(lines: DataFrame) -> DataFrame:
+    """Add each line's ``text``, without a byte-order mark or a carriage return."""
     unmarked = f"coalesce(substr(line_text, if(startswith(line_text, '{_BYTE_ORDER_MARK}'), 2, 1)), '') AS text"
-    texts = lines.selectExpr("file_name", "line_no", "line_text", unmarked).withColumn(
+    return lines.selectExpr("file_name", "line_no", "line_text", unmarked).withColumn(
         "text", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
     )
-    return _join_headers(texts).selectExpr(
+
+
+def _with_cells(lines: DataFrame) -> DataFrame:
+    """Split every line into ``cells`` and put its file's header beside it."""
+    return _join_headers(_with_text(lines)).selectExpr(
         "*",
         "text != '' AND line_no > header_no AS is_data",
         """(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1 AS has_open_quote""",
@@ -152,15 +159,21 @@ def _with_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def _join_headers(texts: DataFrame) -> DataFrame:
-    """Join each line to its file's first non-empty line and the places of the known columns in it."""
+def _headers(texts: DataFrame) -> DataFrame:
+    """Each file's first non-empty line, the ``names`` in it, and their standard spellings as ``bound``."""
     first_lines = texts.where("text != ''").groupBy("file_name").agg(F.expr("min(struct(line_no, text)) AS first"))
-    wanted = ", ".join(map(repr, MEASUREMENTS))
-    headers = checkpoint(
+    return (
         first_lines.selectExpr("file_name", "first.line_no AS header_no", "first.text AS header")
         .selectExpr("*", f"{_cells_sql('header')} AS names")
         .selectExpr("*", "transform(names, name -> replace(lower(name), '.', '_')) AS bound")
-        .selectExpr(
+    )
+
+
+def _join_headers(texts: DataFrame) -> DataFrame:
+    """Join each line to its file's header and the places of the known columns in it."""
+    wanted = ", ".join(map(repr, MEASUREMENTS))
+    headers = frozen(
+        _headers(texts).selectExpr(
             "* EXCEPT (bound)",
             f"int(array_position(bound, '{KEY}')) - 1 AS id_place",
             f"transform(array({wanted}), name -> int(array_position(bound, name)) - 1) AS places",

@@ -43,23 +43,33 @@ def configure(spark):
     before = {}
 
     def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def sample_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory) -> str:
+def small_dir(sample_tables) -> str:
+    return str(sample_tables / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_dir(sample_tables, tmp_path_factory) -> str:
     """The mid-sized tables with odd rows added, each growing table shuffled and cut into three files."""
-    source, folder = Path(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("tables")
+    source, folder = sample_tables / "sf0.01", tmp_path_factory.mktemp("tables")
     replace_tables(str(source), folder, **dict.fromkeys(GROWING_TABLES))
     for name in GROWING_TABLES:
         rows = pq.read_table(source / f"{name}.parquet")

@@ -96,6 +96,17 @@ def test_a_folder_is_read_with_true_line_numbers_though_files_are_split(spark, t
     assert_same_rows(found, brute_force.judged_lines(tables["csv_lines"])[0], tolerance=0)
 
 
+@pytest.mark.parametrize("tasks", [(1, 64), (64, 1)])
+def test_line_numbers_survive_a_change_in_how_files_are_packed_into_tasks(spark, tmp_path, configure, tasks):
+    for file in range(8):
+        (tmp_path / f"{file}.csv").write_text("".join(f"{file} {line}\n" for line in range(1, 5)))
+    configure("spark.sql.files.minPartitionNum", tasks[0])
+    lines = deliveries.read_lines(spark, str(tmp_path))
+    configure("spark.sql.files.minPartitionNum", tasks[1])
+    found = sorted((row.file_name[-5:], row.line_no, row.line_text) for row in lines.collect())
+    assert found == [(f"{file}.csv", line, f"{file} {line}") for file in range(8) for line in range(1, 5)]
+
+
 def test_a_written_table_reads_back_without_loss(spark, tmp_path):
     values = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, INF, -INF, None, NAN]
     text = ' Blade, "dry" \\ mm\N{SUPERSCRIPT TWO} '

@@ -5,14 +5,14 @@ import pytest
 from pytest import approx
 
 from tabwright.models.fitting import fit_network
-from tabwright.models.network import Learner, network_of
+from tabwright.models.network import Learner, Network, network_of
 from tabwright.models.network_training import NetworkSettings, is_finished
 from tabwright.operators.preparation import prepare_target
 from tabwright.operators.scoring import validation_predictions
 from tests import brute_force
 from tests.support import INF, NAN, numbers, rows_of
 
-SMALL = NetworkSettings(hidden=(24, 12), rate=0.01, max_epochs=9, shards=3)
+SMALL = NetworkSettings(hidden=(24, 12), rate=0.01, max_epochs=9, replicas=3)
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +75,29 @@ def test_a_row_scores_the_same_wherever_it_sits():
     assert set(network.predict(row.repeat(421, axis=0))) == set(network.predict(row))
 
 
+def test_repeatable_outputs_do_not_depend_on_the_order_of_summation():
+    widths, draws = (163, 64, 1), np.random.default_rng(0)
+    network = network_of(widths, Learner.initial(widths, seed=1).state[0])
+    rows, order = draws.normal(size=(50, 163)) * 10.0 ** draws.integers(-2, 4, 163), draws.permutation(163)
+    first, last = network.layers
+    reordered = Network([first._replace(weights=first.weights[:, order]), last])
+    assert reordered.predict(rows[:, order]).tolist() == network.predict(rows).tolist()
+    assert network.predict(rows) == approx(network.predict(rows, repeatable=False), rel=1e-9)
+
+
+@pytest.mark.parametrize("rows", [1000, 2000])
+def test_sequential_steps_grow_with_the_rows_between_averages(data, tmp_path, rows):
+    some = prepare_target(data.table.where(f"id <= {rows}"), "id", data.features, "y", mode="log1p")
+    settings = replace(SMALL, batch_size=10, replicas=2, steps_per_average=25, max_epochs=2)
+    fit_network(some, settings, checkpoint_dir=str(tmp_path), stop_after=1)
+    assert np.load(tmp_path / "latest-000001.npz")["steps"] == approx(some.split.train_rows / 20, rel=0.05)
+    model, resumed = fit_network(some, settings, checkpoint_dir=str(tmp_path))
+    assert [epoch._replace(run_no=1) for epoch in resumed.history] == fit_network(some, settings)[1].history
+    scored = rows_of(validation_predictions(some, [model]))
+    recomputed = brute_force.errors(scored.true_original.clip(0, 1e6), scored.network_original)["r2"]
+    assert recomputed == approx(resumed.best.val_r2, abs=1e-6)
+
+
 def test_only_clear_gains_renew_the_patience():
     settings = NetworkSettings(patience=2, max_epochs=6)
     assert not is_finished([], settings)

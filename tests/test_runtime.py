@@ -6,12 +6,14 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tabwright.__main__ import build_parser, jobs
 from tabwright.models.shards import MAX_SHARD_ROWS, in_blocks, shard_count
 from tabwright.runtime.broadcasts import MAX_BROADCAST_BYTES, broadcast_checked
 from tabwright.runtime.parallel import concurrently, spread
 from tabwright.runtime.partials import fold_partitions
+from tabwright.runtime.scratch import Scratch
 from tabwright.runtime.session import shared_folder
 from tabwright.runtime.small_tables import broadcast_if_small, pin
 from tabwright.runtime.storage import Folder
@@ -70,6 +72,13 @@ def test_nothing_from_an_earlier_run_is_removed(spark, tmp_path):
     assert not later.exists("figures.json") and later.read_json(kept) == {"run": 1}
 
 
+def test_scratch_tables_are_counted_and_removed_with_their_block(spark):
+    with Scratch(spark, "test") as scratch:
+        stored, even = scratch.store_counted(spark.range(9).repartition(3), F.expr("id % 2 = 0"))
+        assert (stored.count(), even, scratch.store_counted(spark.range(0))[1]) == (9, 5, 0)
+    assert scratch.matching("*") == []
+
+
 def test_folders_work_through_any_hadoop_file_system(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())

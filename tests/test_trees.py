@@ -7,7 +7,7 @@ from pytest import approx
 
 from tabwright.models import boosting, forest
 from tabwright.models.boosting import BoostingSettings, boost, stopping_point
-from tabwright.models.fitting import TreeSettings, fit_classic_models
+from tabwright.models.fitting import TreeSettings, fit_classic_models, fit_forest
 from tabwright.models.forest import ForestSettings, grow_forest
 from tabwright.models.histograms import BinnedShards
 from tabwright.models.model import Model
@@ -15,6 +15,8 @@ from tabwright.models.shards import Shards
 from tabwright.models.trees import depth_of, new_leaves
 from tabwright.operators.importance import gain_importance, impurity_importance
 from tabwright.operators.preparation import prepare_target
+from tabwright.runtime.session import shared_folder
+from tabwright.runtime.storage import Folder
 from tests import brute_force
 from tests.support import INF, NAN, numbers, rows_of
 
@@ -43,8 +45,8 @@ def shards(data):
         yield binned
 
 
-def test_boosting_one_tree_at_a_time_is_the_textbook_algorithm(shards, sides):
-    settings = BoostingSettings(3, None, max_depth=3, row_share=1, feature_share=1, wave_size=1, overlap=False)
+def test_boosting_is_the_textbook_algorithm(shards, sides):
+    settings = BoostingSettings(3, None, max_depth=3, row_share=1, feature_share=1)
     x, y = sides["train"]
     expected = np.full(len(y), y.mean())
     for _ in range(settings.max_trees):
@@ -52,7 +54,7 @@ def test_boosting_one_tree_at_a_time_is_the_textbook_algorithm(shards, sides):
     np.testing.assert_allclose(boost(shards, settings).ensemble.predict(x), expected, atol=1e-12)
 
 
-def test_every_tree_of_a_wave_is_a_true_boosting_step(shards, sides, monkeypatch):
+def test_every_tree_is_a_true_boosting_step(shards, sides, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 12)
     ensemble, curve = boost(shards, BoostingSettings(42, None, max_depth=3, row_share=1))
     (x, y), (val_x, val_y) = sides["train"], sides["validation"]
@@ -66,10 +68,34 @@ def test_every_tree_of_a_wave_is_a_true_boosting_step(shards, sides, monkeypatch
         assert val_rmse == approx(np.sqrt(np.mean(val_residuals**2)))
 
 
-def test_waves_are_as_accurate_as_single_trees(shards):
-    settings = BoostingSettings(24, None, max_depth=3)
-    one_by_one = boost(shards, replace(settings, wave_size=1, overlap=False))
-    assert boost(shards, settings).val_rmse[-1] < 1.05 * one_by_one.val_rmse[-1]
+def test_every_gain_is_the_fall_in_the_error_of_the_real_residuals(shards, sides):
+    ensemble, _ = boost(shards, BoostingSettings(20, None, row_share=1))
+    x, y = sides["train"]
+    residuals = y - y.mean()
+    assert max(map(depth_of, ensemble.trees)) == 6
+    for tree, router in zip(ensemble.trees, ensemble.routers):
+        reaches = {0: np.ones(len(y), bool)}
+        for place in np.flatnonzero(tree["feature"] >= 0):
+            node, rows = tree[place], reaches[place]
+            left = rows & (x[:, node["feature"]] <= node["threshold"])
+            reaches[node["left"]], reaches[node["right"]] = left, rows & ~left
+            whole, *parts = (side.sum() * residuals[side].var() for side in (rows, left, rows & ~left))
+            assert node["gain"] == approx(whole - sum(parts))
+        residuals = residuals - router.predict(x.T.copy())
+
+
+@pytest.mark.parametrize("rare", [0, 1])
+def test_trees_find_a_rare_flag_of_either_polarity(spark, rare):
+    draws, size = np.random.default_rng(3), 6000
+    flag = np.where(draws.random(size) < 0.02, rare, 1 - rare)
+    table = numbers(spark, flag=flag, noise=draws.random(size), y=np.exp(3 * flag + draws.normal(0, 0.08, size)))
+    flagged = prepare_target(table, "id", ["flag", "noise"], "y")
+    models = fit_classic_models(flagged, TreeSettings(BoostingSettings(70, max_depth=1), ForestSettings(trees=10)))
+    held_out = rows_of(flagged.rows().where("split = 'validation'"))
+    r2 = [brute_force.errors(held_out.label, m.predictor.predict(np.stack(held_out.features)))["r2"] for m in models]
+    assert flagged.split.train_rows > 4096 and min(r2) > r2[2] - 0.05 > 0.85
+    for scores in (gain_importance(spark, models[0]), impurity_importance(spark, models[1])):
+        assert max(scores.collect(), key=lambda row: row.score).feature_name == "flag"
 
 
 def test_boosting_stops_a_fixed_number_of_trees_after_its_best(shards):
@@ -83,13 +109,22 @@ def test_the_stopping_point():
     assert stopping_point([1, 2, 3], patience=None) is None
 
 
-def test_the_forest_is_the_same_however_its_work_is_divided(shards, sides, monkeypatch):
-    settings = ForestSettings(trees=6, max_depth=3)
-    by_branches = grow_forest(shards, settings)
-    monkeypatch.setattr(forest, "MAX_NODES_PER_PASS", 16)
-    by_histograms = grow_forest(shards, replace(settings, branch_rows=0))
-    x, _ = sides["validation"]
-    np.testing.assert_allclose(by_histograms.predict(x), by_branches.predict(x), atol=1e-6)
+def test_a_deep_forest_is_the_same_however_its_work_is_divided(data, shards, monkeypatch):
+    settings = ForestSettings(trees=2)
+    in_one_band = grow_forest(shards, settings)
+    for name, value in {"BAND_BYTES": 1, "NODES_PER_GROUP": 50, "GROUPS_PER_PASS": 8}.items():
+        monkeypatch.setattr(forest, name, value)
+    with BinnedShards(data, shards=5) as others:
+        in_five_bands = grow_forest(others, settings)
+    assert max(map(depth_of, in_one_band.trees)) == 12
+    assert [tree.tolist() for tree in in_five_bands.trees] == [tree.tolist() for tree in in_one_band.trees]
+
+
+def test_a_fit_leaves_no_copy_of_its_rows(spark, data):
+    folder = Folder(spark, shared_folder(spark))
+    before = folder.matching("*/*")
+    fit_forest(data, TreeSettings(forest=ForestSettings(trees=1, max_depth=1)))
+    assert [name for name in folder.matching("*/*") if name not in before and "package" not in name] == []
 
 
 def test_the_forest_learns_and_finds_the_driving_features(spark, data, shards, sides):
@@ -113,7 +148,7 @@ def test_trees_do_not_depend_on_row_order_or_partitioning(data, sides):
 
 
 def test_failed_tasks_and_lost_caches_change_nothing(spark, shards, sides, monkeypatch):
-    settings, (x, _) = BoostingSettings(6, None, max_depth=2, wave_size=2), sides["validation"]
+    settings, (x, _) = BoostingSettings(6, None, max_depth=2), sides["validation"]
     monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
     undisturbed, fold = boost(shards, settings), Shards.fold
 
