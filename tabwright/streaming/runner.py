@@ -55,7 +55,7 @@ def stream_messages(spark: SparkSession, data_dir: str, files_per_batch: int | N
         return pa.array(~message_ids.to_pandas().duplicated())
 
     feed = stream_table(spark, data_dir, FEED, FEED_SCHEMA, files_per_batch)
-    return feed.where(is_first_in_batch("message_id")).dropDuplicates(["message_id"])
+    return feed.where(is_first_in_batch.asNondeterministic()("message_id")).dropDuplicates(["message_id"])
 
 
 def run_available(writer: DataStreamWriter, output: Folder) -> None:

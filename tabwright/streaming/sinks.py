@@ -39,6 +39,12 @@ class BatchTable:
         paths = [self.folder.path(batch_name(batch_id)) for batch_id in batch_ids]
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
+    def retire(self, before: int) -> None:
+        """Remove the batches before ``before`` that this object wrote. Those of earlier runs stay."""
+        for batch_id in self.batch_ids():
+            if batch_id < before:
+                self.folder.discard(batch_name(batch_id))
+
     def latest(self) -> DataFrame:
         """The rows of the last batch, for tables that every batch publishes anew."""
         return self.read(self.batch_ids()[-1:])
@@ -48,7 +54,8 @@ class KeyedTable:
     """A table with one current row per key, for streams of changes that may arrive out of order.
 
     An upsert appends the batch's changes, so its cost does not grow with the table, and reading keeps the newest
-    version of each key. Every few batches the changes are folded into a snapshot, which keeps reads short.
+    version of each key. Every few batches the changes are folded into a snapshot, which keeps reads short. The
+    snapshot before it stays for readers that are under way; whatever older data this run wrote is removed.
     """
 
     def __init__(
@@ -62,6 +69,8 @@ class KeyedTable:
         self.changes.write(rows, batch_id)
         if (batch_id + 1) % COMPACT_AFTER_BATCHES == 0:
             self.snapshots.write(self.read(), batch_id)
+            self.snapshots.retire(batch_id - COMPACT_AFTER_BATCHES)
+            self.changes.retire(batch_id - COMPACT_AFTER_BATCHES + 1)
 
     def read(self) -> DataFrame:
         snapshot_id = max(self.snapshots.batch_ids(), default=-1)
