@@ -16,7 +16,7 @@ from tabwright.operators.profile import FENCE_MULTIPLIER, Z_THRESHOLD, Profile
 from tabwright.operators.quantiles import QUARTILES, exact_quantiles, quantile_brackets, sketched_quantiles
 from tabwright.operators.selection import require_numeric, resolve_names
 from tabwright.operators.series import stack_values
-from tabwright.runtime.parallel import concurrently
+from tabwright.runtime.parallel import cached, concurrently
 from tabwright.runtime.small_tables import local_frame
 
 # How many interquartile ranges each named filter strength allows beyond the quartiles.
@@ -62,6 +62,13 @@ class Fence:
         limits = f"{double_sql(self.lower)} AND {double_sql(self.upper)}"
         return f"coalesce({nan_as_null_sql(self.column)} BETWEEN {limits}, true)"
 
+    @property
+    def beyond_sql(self) -> str:
+        """SQL that is true for NaN and for values outside the limits."""
+        if self.lower is None:
+            return "false"
+        return f"{quote(self.column)} < {double_sql(self.lower)} OR {quote(self.column)} > {double_sql(self.upper)}"
+
 
 class StepCount(NamedTuple):
     """What one filter step saw and did. ``remaining`` includes the rows without a value."""
@@ -103,7 +110,10 @@ class OutlierFilter:
 
     def removed(self, df: DataFrame, key: str, name: str = "column_name") -> DataFrame:
         """Every removed row's key, with the step, column and value that removed it."""
-        return self.with_breach(df.where(~self.kept), name).selectExpr(quote(key), "step", quote(name), "value")
+        # The plain comparisons reach the scan, which can then skip row groups. Only NaN meets them and is kept.
+        beyond = " OR ".join(fence.beyond_sql for fence in self.fences) or "false"
+        rejected = df.where(beyond).where(~self.kept)
+        return self.with_breach(rejected, name).selectExpr(quote(key), "step", quote(name), "value")
 
     def tally(self, df: DataFrame) -> list[StepCount]:
         """Count what every step removes, in one pass."""
@@ -153,8 +163,8 @@ def fit_outlier_filters(df: DataFrame, columns: Sequence[str], strengths: Sequen
     Each column's quartiles come from the rows that survived the columns before it. Absent columns are skipped.
     """
     multipliers = [multiplier_of(strength) for strength in strengths]
-    narrow = _narrow(df, columns)
-    return _fit_exactly(narrow, multipliers, _quartile_hints(narrow))
+    with cached(_narrow(df, columns)) as narrow:
+        return _fit_exactly(narrow, multipliers, _quartile_hints(narrow))
 
 
 def fit_outlier_filter(df: DataFrame, columns: Sequence[str], strength: Strength = DEFAULT_STRENGTH) -> OutlierFilter:
