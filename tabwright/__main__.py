@@ -6,11 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tabwright.plans import (
     cleaning,
+    delivery_scoring,
     exploration,
     ingest,
     networks,
@@ -25,7 +27,7 @@ from tabwright.sources.csv_files import write_table
 from tabwright.streaming import admission, monitoring, scoring
 
 _JOB_MODULES = (
-    workflow, ingest, exploration, cleaning, preparation, training, networks, prediction, ranking,
+    workflow, ingest, exploration, cleaning, preparation, training, networks, prediction, delivery_scoring, ranking,
     admission, scoring, monitoring,
 )
 
@@ -52,20 +54,20 @@ _OPTION_KINDS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that turns a session and a data folder into a DataFrame."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tabwright", description="Profile, clean, model and score sample tables.")
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tabwright", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the job's input")
@@ -81,11 +83,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tabwright").setLevel(logging.INFO)
-    job, result_csv = jobs()[options.pop("job")], options.pop("result_csv")
+    job, result_csv = jobs(modules)[options.pop("job")], options.pop("result_csv")
     result = job(get_session(), **options)
     if result_csv:
         write_table(result, result_csv)

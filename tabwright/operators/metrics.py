@@ -42,10 +42,13 @@ def evaluate(scored: DataFrame, models: Sequence[Model]) -> DataFrame:
     return per_model(scored, models, *(aggregate for aggregates in by_space for aggregate in aggregates))
 
 
-def rank_models(metrics: DataFrame, by: str) -> DataFrame:
-    """Add each model's ``place`` among its target's and ``is_best``: by descending ``by``, nulls last, then by kind."""
+def rank_models(metrics: DataFrame, by: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add each model's ``place`` among its target's and ``is_best``: by descending ``by``, nulls last, then by kind.
+
+    With ``within``, each group of those columns has its own ranking.
+    """
     kind_order = F.array_position(F.lit(list(MODEL_KINDS)), F.col("model_kind"))
-    order = Window.partitionBy("target_name").orderBy(F.desc_nulls_last(by), kind_order)
+    order = Window.partitionBy(*within, "target_name").orderBy(F.desc_nulls_last(by), kind_order)
     return metrics.withColumn("place", F.row_number().over(order)).selectExpr("*", "place = 1 AS is_best")
 
 

@@ -13,11 +13,11 @@ from tabwright.operators.audit import column_audit
 from tabwright.operators.merge import newest_versions, upsert, upsert_outcomes
 from tabwright.runtime.parallel import cached, concurrently, spread
 from tabwright.runtime.small_tables import pin
-from tabwright.schema import CSV_LINES_SCHEMA, FEATURES, KEY, MEASUREMENTS, MESSAGE_VERSION, SITE, TARGETS
+from tabwright.schema import FEATURES, KEY, MEASUREMENTS, MESSAGE_VERSION, SITE, TARGETS
 from tabwright.sources import deliveries
 from tabwright.sources.csv_files import read_table, standard_name
 from tabwright.sources.outputs import JobOutput
-from tabwright.sources.tables import CSV_LINES, FEED, HOLDOUT, TEST, TRAIN, load_table
+from tabwright.sources.tables import FEED, HOLDOUT, TEST, TRAIN, load_delivered_lines, load_table
 
 
 def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,7 +25,7 @@ def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes ``samples.parquet`` and, with file, line number and reason, ``quarantine.parquet``.
     """
-    return _load_lines(_delivered_lines(spark, data_dir), JobOutput.of(spark, output_dir, "load_csv_files"))
+    return _load_lines(load_delivered_lines(spark, data_dir), JobOutput.of(spark, output_dir, "load_csv_files"))
 
 
 def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,13 +35,13 @@ def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List and quarantine every delivered line that cannot become a sample, with the reason."""
-    rejected = deliveries.rejected_lines(deliveries.judge_lines(_delivered_lines(spark, data_dir)))
+    rejected = deliveries.rejected_lines(deliveries.judge_lines(load_delivered_lines(spark, data_dir)))
     return JobOutput.of(spark, output_dir, "rejected_csv_lines").parquet("quarantine", rejected)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column names and types from all of its lines."""
-    return deliveries.infer_schemas(_delivered_lines(spark, data_dir))
+    return deliveries.infer_schemas(load_delivered_lines(spark, data_dir))
 
 
 def import_csv_table(
@@ -103,18 +103,19 @@ def merge_feed_into_training(spark: SparkSession, data_dir: str, output_dir: str
     return _packed(traced, [KEY, "outcome", "message_id"]).fillna({"outcome": "kept"})
 
 
-def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load_table(spark, data_dir, CSV_LINES, CSV_LINES_SCHEMA), "file_name", "line_no")
-
-
-def _load_lines(lines: DataFrame, output: JobOutput) -> DataFrame:
+def store_samples(lines: DataFrame, output: JobOutput) -> DataFrame:
+    """Judge delivered lines once, write ``samples.parquet`` and ``quarantine.parquet``, and return the former."""
     with cached(deliveries.judge_lines(lines)) as judged:
         samples, _ = concurrently(
             output.spark,
             lambda: output.parquet("samples", deliveries.accepted_samples(judged)),
             lambda: output.parquet("quarantine", deliveries.rejected_lines(judged)),
         )
-    return _packed(samples, ["file_name", "line_no", KEY])
+    return samples
+
+
+def _load_lines(lines: DataFrame, output: JobOutput) -> DataFrame:
+    return _packed(store_samples(lines, output), ["file_name", "line_no", KEY])
 
 
 def _packed(samples: DataFrame, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ from tabwright.operators.transforms import (
     standardize,
     target_summary,
 )
+from tabwright.runtime.parallel import cached
 from tabwright.schema import DEFAULT_TARGET, KEY, TARGETS
 from tabwright.sources.outputs import JobOutput
 from tabwright.sources.tables import (
@@ -174,11 +177,17 @@ def load_training_set(spark: SparkSession, data_dir: str, target: str, mode: str
     return prepare_target(train, KEY, [name for name in feature_columns(train) if name != target], target, mode=mode)
 
 
-def load_cleaned_sets(spark: SparkSession, data_dir: str, strength: Strength, mode: str = "auto") -> list[TrainingSet]:
-    """Prepare the survivors of the sequential outlier filter for every target with at least two labelled rows."""
-    cleaned = filter_outliers_sequential(load_table(spark, data_dir, TRAIN), TARGETS, strength)
-    sets = prepare_targets(cleaned, KEY, feature_columns(cleaned), target_columns(cleaned), mode)
-    return [data for data in sets if data.split.train_rows]
+@contextmanager
+def cleaned_sets(
+    spark: SparkSession, data_dir: str, strength: Strength, mode: str = "auto"
+) -> Iterator[list[TrainingSet]]:
+    """Prepare the survivors of the sequential outlier filter for every target with at least two labelled rows.
+
+    All targets share one cached table for the length of the block, so the input is scanned in full only once.
+    """
+    with cached(filter_outliers_sequential(load_table(spark, data_dir, TRAIN), TARGETS, strength)) as cleaned:
+        sets = prepare_targets(cleaned, KEY, feature_columns(cleaned), target_columns(cleaned), mode)
+        yield [data for data in sets if data.split.train_rows]
 
 
 def choose_features(train: DataFrame, listed: list[str | None], output: JobOutput, strict: bool = False) -> list[str]:

@@ -5,7 +5,7 @@ All of them prepare their rows as ``prepare_training_set`` does, so models of on
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -25,7 +25,7 @@ from tabwright.operators.metrics import LEADERBOARD_FIELDS, evaluate, nested_met
 from tabwright.operators.outliers import DEFAULT_STRENGTH, STRENGTHS, Strength, fit_outlier_filters
 from tabwright.operators.preparation import TrainingSet
 from tabwright.operators.transforms import fit_targets
-from tabwright.plans.preparation import load_cleaned_sets, load_training_set
+from tabwright.plans.preparation import cleaned_sets, load_training_set
 from tabwright.runtime.parallel import concurrently
 from tabwright.runtime.small_tables import local_frame, pin
 from tabwright.schema import DEFAULT_TARGET, TARGETS
@@ -94,16 +94,20 @@ def train_all_targets(
     """
     output = JobOutput.of(spark, output_dir, "train_all_targets")
     chosen = {"data_dir": str(data_dir), "strength": strength, **asdict(settings)}
-    stages = (
-        partial(output.run_once, data.target, chosen, partial(train_and_compare, data, settings=settings))
-        for data in load_cleaned_sets(spark, data_dir, strength)
-    )
-    boards = [folder.path("leaderboard") for folder in concurrently(spark, *stages)]
-    leaderboard = pin(read_table(spark, boards, _LEADERBOARD_SCHEMA))
+    with cleaned_sets(spark, data_dir, strength) as sets:
+        folders = once_per_target(sets, output, chosen, partial(train_and_compare, settings=settings))
+    leaderboard = pin(read_table(spark, [folder.path("leaderboard") for folder in folders], _LEADERBOARD_SCHEMA))
     output.csv_reports(leaderboard=leaderboard)
     return leaderboard
 
 
+def once_per_target(
+    sets: Sequence[TrainingSet], output: JobOutput, chosen: dict, work: Callable[[TrainingSet, JobOutput], object]
+) -> list[JobOutput]:
+    """Do some work for all targets side by side, each in its own folder, skipping those finished by an earlier run."""
+    return concurrently(output.spark, *(partial(output.run_once, d.target, chosen, partial(work, d)) for d in sets))
+
+
 def fit_linear_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, target: str = DEFAULT_TARGET
 ) -> DataFrame:
@@ -181,13 +185,14 @@ def linear_models_after_filter(
     All targets are fitted in one scan and validated in another.
     """
     fields = ("target_name", "train_rows", "val_rows", *LEADERBOARD_FIELDS)
-    sets = load_cleaned_sets(spark, data_dir, strength)
-    if not sets:
-        return local_frame(spark, [], _LEADERBOARD_SCHEMA).select(*fields)
-    models = fitting.fit_linear_models(sets)
-    held_out = sets[0].table.withColumns({d.target: F.when(d.split.is_validation, column(d.target)) for d in sets})
-    scored = scoring.score_long(held_out.dropna("all", subset=[data.target for data in sets]), models)
-    return _with_split_sizes(evaluate(scored.where("true_normalized IS NOT NULL"), models), sets).selectExpr(*fields)
+    with cleaned_sets(spark, data_dir, strength) as sets:
+        if not sets:
+            return local_frame(spark, [], _LEADERBOARD_SCHEMA).select(*fields)
+        models = fitting.fit_linear_models(sets)
+        held_out = sets[0].table.withColumns({d.target: F.when(d.split.is_validation, column(d.target)) for d in sets})
+        scored = scoring.score_long(held_out.dropna("all", subset=[data.target for data in sets]), models)
+        metrics = pin(evaluate(scored.where("true_normalized IS NOT NULL"), models))
+    return _with_split_sizes(metrics, sets).selectExpr(*fields)
 
 
 def filter_strength_accuracy(spark: SparkSession, data_dir: str, *, target: str = DEFAULT_TARGET) -> DataFrame:

@@ -2,7 +2,8 @@
 
 ``saved_models`` has one row per model with its target transform, fill value, ordered feature names and, for a
 linear model, its feature scaler and coefficients. ``saved_trees`` has one row per tree and ``saved_layers`` one per
-network layer. Models handed over from elsewhere and models trained here share this layout.
+network layer. Models handed over from elsewhere and models trained here share this layout; the former may lack
+the trees' ``split_gain``, which only importances need.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tabwright.models.model import MODEL_KINDS, NETWORK_KINDS, TREE_KINDS, Model
 from tabwright.models.network import Layer, Network
 from tabwright.models.trees import LEAF, TreeEnsemble, new_leaves
 from tabwright.runtime.parallel import concurrently
-from tabwright.runtime.small_tables import local_frame
+from tabwright.runtime.small_tables import fetch, local_frame
 from tabwright.runtime.storage import Folder
 from tabwright.sources.outputs import JobOutput
 from tabwright.sources.tables import load_table
@@ -31,24 +32,26 @@ MODELS, TREES, LAYERS = "saved_models", "saved_trees", "saved_layers"
 
 SMALL_TABLE_BYTES = 16 * 2**20
 MAX_LOADED_BYTES = 2**30
+MAX_MODELS = 10_000
 
 _SCHEMAS = {
     MODELS: "model_id bigint, target_name string, model_kind string, log_kind string, target_mean double, "
     "target_scale double, fill_value double, feature_names array<string>, piece_count int, intercept double, "
     "feature_means array<double>, feature_scales array<double>, coefficients array<double>",
     TREES: "tree_id bigint, model_id bigint, split_feature array<int>, threshold array<double>, "
-    "left_child array<int>, right_child array<int>, leaf_value array<double>",
+    "left_child array<int>, right_child array<int>, leaf_value array<double>, split_gain array<double>",
     LAYERS: "layer_id bigint, model_id bigint, layer_no int, weights array<array<double>>, bias array<double>, "
     "norm_mean array<double>, norm_var array<double>, norm_gain array<double>, norm_shift array<double>",
 }
 _PIECE_KINDS = {TREES: TREE_KINDS, LAYERS: NETWORK_KINDS}
-_PIECE_BYTES = {TREES: "28L * size(threshold)", LAYERS: "8L * size(flatten(weights))"}
+_PIECE_BYTES = {TREES: "36L * size(threshold)", LAYERS: "8L * size(flatten(weights))"}
 _NODE_COLUMNS = {
     "feature": "split_feature",
     "threshold": "threshold",
     "left": "left_child",
     "right": "right_child",
     "value": "leaf_value",
+    "gain": "split_gain",
 }
 
 
@@ -102,7 +105,7 @@ def load_bundle(
         raise IncompleteBundleError(location, [f"the table {table} is missing" for table in absent])
 
     wanted = F.col("model_kind").isin(*kinds) & (F.col("target_name").isin(*targets) if targets else F.lit(True))
-    found = load_table(spark, location, MODELS, _SCHEMAS[MODELS]).where(wanted).toArrow().to_pandas()
+    found = fetch(load_table(spark, location, MODELS, _SCHEMAS[MODELS]).where(wanted), MAX_MODELS).to_pandas()
     headers = {(header.target_name, header.model_kind): header for header in found.sort_values("model_id").itertuples()}
     gaps = [f"{t} has no {kind} model" for t in targets or () for kind in kinds if (t, kind) not in headers]
     if not headers and not gaps:
@@ -170,9 +173,10 @@ def _linear_model(header) -> LinearModel:
 def _tree(piece, width: int) -> np.ndarray:
     tree = new_leaves(len(piece.split_feature))
     for field, name in _NODE_COLUMNS.items():
-        if len(getattr(piece, name)) != len(tree):
+        nodes = np.full(len(tree), np.nan) if field == "gain" and piece.split_gain is None else getattr(piece, name)
+        if len(nodes) != len(tree):
             raise ValueError(f"the node lists of tree {piece.tree_id} differ in length")
-        tree[field] = getattr(piece, name)
+        tree[field] = nodes
     if ((tree["feature"] < LEAF) | (tree["feature"] >= width)).any():
         raise ValueError(f"tree {piece.tree_id} tests a feature that the model does not have")
     return tree

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructField, StructType
@@ -72,10 +74,11 @@ def read_table(spark: SparkSession, path: str | list[str], schema: StructType |
     )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     """Write headed UTF-8 CSV without loss: null and NaN as empty cells, infinities as inf, nested values as JSON."""
     texts = df.selectExpr(*map(_as_text, df.schema))
-    texts.write.csv(path, mode, **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = texts.write.partitionBy(*partition_by)
+    writer.csv(path, mode, **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def _as_text(field: StructField) -> str:

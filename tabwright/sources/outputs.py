@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any
 
@@ -55,10 +55,10 @@ class JobOutput(Folder):
         self.move(draft, final)
         return self.spark.read.schema(df.schema).parquet(self.path(final))
 
-    def csv(self, name: str, df: DataFrame) -> str:
+    def csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write a table of any size as a folder of headed CSV files, and return its path."""
         path = self.vacate(name)
-        write_table(df, path)
+        write_table(df, path, partition_by=partition_by)
         return path
 
     def csv_reports(self, **reports: DataFrame) -> None:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.selection import resolve_names, select_features
+from tabwright.runtime.parallel import spread
 from tabwright.runtime.storage import Folder
-from tabwright.schema import FEATURES, KEY, SHORTLIST_SCHEMA, SITE, TARGETS, TITLE_SCHEMA
+from tabwright.schema import CSV_LINES_SCHEMA, FEATURES, KEY, SHORTLIST_SCHEMA, SITE, TARGETS, TITLE_SCHEMA
 
 TRAIN = "train_samples"
 TEST = "test_samples"
@@ -27,6 +28,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
     return (spark.read.schema(schema) if schema else spark.read).parquet(table_path(data_dir, name))
 
 
+def load_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of the delivered CSV files, spread over the cores for parsing."""
+    return spread(load_table(spark, data_dir, CSV_LINES, CSV_LINES_SCHEMA), "file_name", "line_no")
+
+
 def feature_columns(samples: DataFrame) -> list[str]:
     """The standard features if the table has them all; otherwise its columns 2 to 164, less key, targets and site."""
     if set(FEATURES) <= set(samples.columns):

@@ -4,14 +4,16 @@ import itertools
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
-from tabwright.plans import prediction, ranking
+from tabwright.plans import delivery_scoring, prediction, ranking
 from tabwright.schema import TARGETS
-from tests.brute_force import KINDS, SavedModel, errors
+from tabwright.sources.bundles import IncompleteBundleError
+from tests.brute_force import KINDS, SavedModel, errors, judged_lines, parsed_files
 from tests.support import assert_same_rows, read_csv_folder, read_json, read_json_folder, replace_tables, rows_of
 
 CLASSIC, NETWORKS = KINDS[:3], KINDS[3:]
@@ -165,10 +167,46 @@ def test_the_best_models_predict_all_targets(spark, data_dir, on_test, on_holdou
     assert_same_rows(read_csv_folder(tmp_path / "chosen_models"), winners)
 
 
-def test_a_target_without_models_is_predicted_as_null(spark, small_dir, tmp_path):
-    models = pq.read_table(f"{small_dir}/saved_models.parquet").filter(pc.field("target_name") == "x18_mean")
-    found = rows_of(prediction.predict_all_targets(spark, replace_tables(small_dir, tmp_path, saved_models=models)))
-    assert found.columns[found.notna().any()].tolist() == ["id", "x18_mean"]
+def test_predicting_all_targets_needs_every_model(spark, small_dir, tmp_path):
+    models = pq.read_table(f"{small_dir}/saved_models.parquet").filter(pc.field("target_name") != "x18_mean")
+    with pytest.raises(IncompleteBundleError) as caught:
+        prediction.predict_all_targets(spark, replace_tables(small_dir, tmp_path, saved_models=models))
+    assert caught.value.gaps == [f"x18_mean has no {kind} model" for kind in KINDS]
+
+
+def test_prediction_series_number_all_samples_by_id(spark, data_dir, on_test):
+    rows = on_test[(on_test.target_name == "x11_mean") & on_test.model_kind.isin(CLASSIC)]
+    expected = rows.assign(row_no=rows["id"].rank(method="dense") - 1, prediction=rows.predicted_original)
+    found = prediction.prediction_series(spark, data_dir)
+    assert_same_rows(found, expected[["model_kind", "row_no", "id", "prediction"]])
+
+
+def test_every_delivered_file_is_filled_scored_and_measured_on_its_own(spark, data_dir, tables, tmp_path):
+    # A file without any feature is made up for the test.
+    bare = pd.DataFrame({"line_id": [-1, -2], "file_name": "bare.csv", "line_no": [1, 2], "line_text": ["id", "1"]})
+    lines = pd.concat([tables["csv_lines"], bare], ignore_index=True)
+    folder, output = replace_tables(data_dir, tmp_path / "data", csv_lines=pa.table(lines)), tmp_path / "out"
+    found = rows_of(delivery_scoring.score_csv_deliveries(spark, folder, str(output)))
+    metrics = {(line["file_name"], line["target_name"]): line for line in read_json_folder(output / "metrics")}
+    accepted, rejected = judged_lines(tables["csv_lines"])
+    headers = {name: [cell.lower() for cell in header] for name, header, _ in parsed_files(lines)}
+    assert set(metrics) == {(name, target) for name in headers for target in TARGETS if target in headers[name]}
+    expected = []
+    for (name, file), kind in itertools.product(accepted.groupby("file_name"), KINDS[:4]):
+        cells = np.stack(file.features)
+        fill = np.median(cells[np.isfinite(cells)])
+        part = file[["file_name", "line_no"]].assign(model_kind=kind, id=file["id"], fill_value=fill)
+        for target in TARGETS:
+            model = SavedModel(tables, target, kind)
+            part[target] = model.restore(model.output(np.where(np.isfinite(cells), cells, fill)))
+            if (judged := ~np.isnan(model.labels(file))).sum() > 1:
+                recomputed = {"n": judged.sum(), **errors(file[target][judged], part[target][judged])}
+                assert metrics[name, target]["models"][kind]["original"] == approx(recomputed)
+        expected.append(part)
+    assert_same_rows(found, pd.concat(expected))
+    written = pd.concat(map(read_csv_folder, output.glob("predictions/file_name=*/model_kind=*")))
+    assert_same_rows(written, found[["id", *TARGETS]])
+    assert len(pd.read_parquet(output / "quarantine.parquet")) == len(rejected)
 
 
 def test_errors_by_site(spark, data_dir, on_holdout):

@@ -7,13 +7,16 @@ import pytest
 from pytest import approx
 
 from tabwright.models.boosting import BoostingSettings
-from tabwright.models.fitting import TreeSettings
+from tabwright.models.fitting import TreeSettings, fit_classic_models
 from tabwright.models.forest import ForestSettings
 from tabwright.models.network_training import NetworkSettings
+from tabwright.operators.importance import gain_importance, impurity_importance
 from tabwright.operators.selection import ColumnError
 from tabwright.plans import networks, prediction, ranking, training, workflow
+from tabwright.plans.preparation import load_training_set
 from tabwright.schema import FEATURES, TARGETS
-from tabwright.sources.bundles import load_bundle
+from tabwright.sources.bundles import load_bundle, save_bundle
+from tabwright.sources.tables import load_shortlist
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
@@ -115,6 +118,60 @@ def test_rank_features(spark, data_dir, data, tmp_path):
     assert read_json(tmp_path / "transform.json")["scale"] == approx(data.logs.std())
 
 
+def test_rankings_of_all_targets_serve_as_shortlists_and_as_network_inputs(spark, small_dir, tmp_path):
+    train = pq.read_table(f"{small_dir}/train_samples.parquet").drop_columns(list(TARGETS[3:]))
+    train = with_cells(train, "x18_mean", dict.fromkeys(range(1, train.num_rows)))
+    folder, output = replace_tables(small_dir, tmp_path / "data", train_samples=train), tmp_path / "out"
+    found = rows_of(ranking.rank_features_all_targets(spark, folder, str(output), settings=FEW_TREES))
+    assert_same_rows(pd.read_parquet(output / "feature_shortlists.parquet"), found.iloc[:, :3])
+    assert set(found.target_name) == {"x4_mean", "x11_mean"}
+    kept = brute_force.survivors(train.to_pandas().assign(**dict.fromkeys(TARGETS[3:], 1.0)))
+    for target, ranked in found.sort_values("list_place").groupby("target_name"):
+        split = brute_force.prepared(kept, target).val
+        assert (set(ranked.train_rows), set(ranked.val_rows)) == ({(~split).sum()}, {split.sum()})
+        assert ranked.list_place.tolist() == list(range(1, 164)) and ranked.composite.is_monotonic_decreasing
+        assert load_shortlist(spark, str(output), target) == ranked.feature_name.tolist()[:20]
+
+    options = {"ranking_path": str(output / "x4_mean" / "ranking"), "settings": SMALL_NETWORK}
+    trained = networks.train_network_from_ranking(spark, folder, target="x4_mean", **options)
+    assert trained.first().feature_names == load_shortlist(spark, str(output), "x4_mean")
+    with pytest.raises(ValueError, match="ranks no feature for x11_mean"):
+        networks.train_network_from_ranking(spark, folder, **options)
+    with pytest.raises(ColumnError, match="did you mean x11_mean"):
+        networks.train_network_from_ranking(spark, folder, target="X11_mean", **options)
+
+
+def test_train_network_from_ranking(spark, data_dir, tables, data, tmp_path):
+    found = rows_of(networks.train_network_from_ranking(spark, data_dir, str(tmp_path), tree_settings=FEW_TREES))
+    top = read_csv_folder(tmp_path / "feature_ranking" / "ranking").sort_values("place").feature_name.tolist()[:20]
+    train = tables["train_samples"].set_index("id")
+    assert set(found.feature_names.map(tuple)) == {tuple(top)} and sorted(found["id"]) == sorted(data.ids)
+    assert set(found.fill_value) == {np.median(brute_force.finite(train[top]))}
+    stored = stored_model(tmp_path / "bundle", "network_top")
+    np.testing.assert_allclose(found.predicted, stored.predict(train.loc[found["id"]], own_fill=True))
+    held_out = found[found.split == "validation"]
+    assert brute_force.errors(held_out.actual, held_out.predicted)["r2"] > 0
+
+
+def test_a_bundle_alone_gives_the_importances_of_its_models(spark, small_dir, tmp_path):
+    models = fit_classic_models(load_training_set(spark, small_dir, "x11_mean"), FEW_TREES)
+    save_bundle(spark, models, str(tmp_path))
+    found = rows_of(ranking.importance_from_reloaded_bundle(spark, "no tables here", model_dir=str(tmp_path)))
+    gains, shares = rows_of(gain_importance(spark, models[0])), rows_of(impurity_importance(spark, models[1]))
+    gains = gains.set_index("feature_name")[["split_count", "score"]].reindex(FEATURES, fill_value=0).reset_index()
+    tested = np.concatenate([tree["feature"] for tree in models[1].predictor.trees])
+    expected = gains[["feature_name"]].assign(
+        boosted_splits=gains.split_count,
+        forest_splits=np.bincount(tested + 1, minlength=164)[1:],
+        gain=gains.score,
+        impurity=shares.score,
+        coefficient=np.abs(models[2].predictor.coefficients),
+    )
+    assert_same_rows(found, expected, tolerance=0)
+    with pytest.raises(ValueError, match="boosted model of x11_mean was saved without its split gains"):
+        ranking.importance_from_reloaded_bundle(spark, small_dir, model_dir=small_dir)
+
+
 def test_single_tree_measures_leave_out_the_constant_feature(spark, small_dir):
     gains = rows_of(ranking.gain_importance(spark, small_dir, settings=FEW_TREES)).sort_values("place")
     shares = rows_of(ranking.impurity_importance(spark, small_dir, settings=FEW_TREES)).sort_values("place")
