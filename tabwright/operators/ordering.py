@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import quote
-from tabwright.runtime.scratch import frozen
+from tabwright.runtime.session import checkpoint
 from tabwright.runtime.small_tables import broadcast_if_small
 
 
@@ -24,7 +24,7 @@ def with_places(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> D
         "*", f"{group} AS _group", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _row"
     )
     # Range bounds are sampled, so the sorted rows are frozen: counting and numbering must see the same partitions.
-    numbered = frozen(numbered)
+    numbered = checkpoint(numbered)
     runs = numbered.groupBy("_group", "_part").agg(F.expr("min(_row) AS first_row"), F.expr("count(*) AS rows"))
     shifts = runs.selectExpr(
         "_group",

@@ -28,7 +28,7 @@ from tabwright.operators.scoring import SPACES
 from tabwright.plans.preparation import load_training_set
 from tabwright.plans.training import BUNDLE
 from tabwright.runtime.parallel import concurrently, spread
-from tabwright.runtime.scratch import frozen
+from tabwright.runtime.session import checkpoint
 from tabwright.runtime.small_tables import pin
 from tabwright.schema import DEFAULT_TARGET, KEY, SITE, TARGETS
 from tabwright.sources.bundles import load_bundle, save_bundle
@@ -168,7 +168,7 @@ def score_with_network(
     """
     output = JobOutput.of(spark, output_dir, "score_with_network")
     batch = Batch.load(spark, data_dir, TEST, model_dir, [target], ["network"], saved_fill)
-    scored = frozen(batch.score_long(KEY))
+    scored = checkpoint(batch.score_long(KEY))
     predictions = scored.select(KEY, F.col("predicted_original").alias(target))
     concurrently(
         spark,
@@ -242,7 +242,7 @@ def prediction_series(
     """Give the three models' test predictions as series, with the samples numbered from 0 by ascending id."""
     batch = Batch.load(spark, data_dir, TEST, model_dir, [target], CLASSIC_KINDS)
     # Sorting reads its input twice, so the predictions are stored instead of being scored again.
-    numbered = scoring.to_long(scoring.preview_predictions(frozen(batch.score(KEY)), KEY, None), batch.models)
+    numbered = scoring.to_long(scoring.preview_predictions(checkpoint(batch.score(KEY)), KEY, None), batch.models)
     return numbered.selectExpr("model_kind", "place - 1 AS row_no", KEY, "predicted_original AS prediction")
 
 
@@ -337,7 +337,7 @@ def _write_predictions(output: JobOutput, predictions: DataFrame, models: Sequen
 
 def _prediction_profile(spark: SparkSession, data_dir: str, target: str, model_dir: str | None) -> Profile:
     """A profile makes several passes, so the few prediction columns are stored instead of being scored again."""
-    predictions = frozen(Batch.load(spark, data_dir, TEST, model_dir, [target], CLASSIC_KINDS).score())
+    predictions = checkpoint(Batch.load(spark, data_dir, TEST, model_dir, [target], CLASSIC_KINDS).score())
     return Profile(predictions, [View((kind,), f"{kind}_original") for kind in CLASSIC_KINDS], ["model_kind"])
 
 

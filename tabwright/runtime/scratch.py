@@ -22,16 +22,16 @@ class Scratch(Folder):
     def __init__(self, spark: SparkSession, purpose: str):
         super().__init__(spark, new_shared_path(spark, purpose))
         self._numbers = itertools.count()
-        self._root = self._path_class(self.location)
         self.create()
-        self._file_system.deleteOnExit(self._root)
+        self.remove_at_exit()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        self._file_system.cancelDeleteOnExit(self._root)
-        self._file_system.delete(self._root, True)
+        own = self._path_class(self.location)
+        self._file_system.cancelDeleteOnExit(own)
+        self._file_system.delete(own, True)
 
     def store(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute a DataFrame once, as a Parquet table, and return a scan of it."""
@@ -44,8 +44,3 @@ class Scratch(Folder):
         written = Observation()
         stored = self.store(df.observe(written, F.count_if(F.lit(True) if where is None else where).alias("rows")))
         return stored, written.get["rows"]
-
-
-def frozen(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once, and keep its rows in the shared folder until the application ends."""
-    return Scratch(df.sparkSession, "frozen").store(df)

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from importlib import resources
 from importlib.resources.abc import Traversable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.runtime.storage import Folder
 
@@ -21,6 +21,7 @@ _PACKAGE = "tabwright"
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -61,6 +62,22 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{_PACKAGE}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Freeze a DataFrame's rows and partitions in the shared folder, where they outlive any executor.
+
+    The files go when the application ends, or earlier if the session cleans checkpoints that are no longer used.
+    """
+    context = df.sparkSession.sparkContext
+    with _setup_lock:
+        location = shared_folder(df.sparkSession)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(location)
+    frozen = df.checkpoint()
+    written = frozen._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    Folder(df.sparkSession, written).remove_at_exit()
+    return frozen
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, once per application."""
     context = spark.sparkContext
@@ -73,7 +90,7 @@ def ship_package(spark: SparkSession) -> None:
             _add_sources(archive, resources.files(_PACKAGE), _PACKAGE)
         folder = Folder(spark, new_shared_path(spark, "package"))
         folder.write_bytes(f"{_PACKAGE}-workers.zip", content.getvalue())
-        folder.remove_at_exit(f"{_PACKAGE}-workers.zip")
+        folder.remove_at_exit()
         context.addPyFile(folder.path(f"{_PACKAGE}-workers.zip"))
         _shipped_to.add(application)
 

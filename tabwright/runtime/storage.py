@@ -83,10 +83,9 @@ class Folder:
             self._file_system.delete(self._hadoop_path(name), True)
             self._written.remove(name)
 
-    def remove_at_exit(self, name: str) -> None:
-        """Like ``discard``, but only when the application ends."""
-        if name in self._written:
-            self._file_system.deleteOnExit(self._hadoop_path(name))
+    def remove_at_exit(self) -> None:
+        """Have the whole folder removed when the application ends. Only for folders that the library has just made."""
+        self._file_system.deleteOnExit(self._path_class(self.location))
 
     def _create(self, name: str, content: bytes) -> None:
         path = self._file_system.makeQualified(self._hadoop_path(name))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.runtime.scratch import frozen
+from tabwright.runtime.session import checkpoint
 from tabwright.runtime.small_tables import broadcast_if_small
 from tabwright.schema import FEATURES, KEY, MEASUREMENT_FIELDS, MEASUREMENTS
 from tabwright.sources.csv_files import inferred_type, integer_sql, is_gap_sql, is_number_sql
@@ -45,7 +45,7 @@ def number_lines(located: DataFrame) -> DataFrame:
     the offset, so no file has to pass through one task.
     """
     # Positions hold their task's number, and files may be packed into tasks differently on every read.
-    counted = frozen(located.withColumn("position", F.monotonically_increasing_id()))
+    counted = checkpoint(located.withColumn("position", F.monotonically_increasing_id()))
     blocks = counted.groupBy("file_name", "block").agg(F.expr("min(position) AS first"), F.expr("count(*) AS lines"))
     shifts = blocks.selectExpr(
         "file_name", "block", "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - lines - first + 1 AS shift"
@@ -172,7 +172,7 @@ def _headers(texts: DataFrame) -> DataFrame:
 def _join_headers(texts: DataFrame) -> DataFrame:
     """Join each line to its file's header and the places of the known columns in it."""
     wanted = ", ".join(map(repr, MEASUREMENTS))
-    headers = frozen(
+    headers = checkpoint(
         _headers(texts).selectExpr(
             "* EXCEPT (bound)",
             f"int(array_position(bound, '{KEY}')) - 1 AS id_place",
