@@ -17,10 +17,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tabwright.llm.batches import Batches, binary_array, bounds_of, bytes_of, in_slices, map_batches, texts_of
 from tabwright.llm.word_cache import TOKEN, WordCache
@@ -169,8 +170,10 @@ class BytePairCodec:
         return np.where(keys[places] == wanted, ranks[places], _NONE)
 
     def _encode_each(self, texts: list[str]) -> pa.Array:
-        pieces = list(map(regex.compile(self.pattern).findall, texts))
-        ids, bounds = self.merge(list(map(str.encode, itertools.chain.from_iterable(pieces))))
+        # This engine follows the same version of Unicode as tiktoken's, whereas the ``regex`` module is ahead of it.
+        matches = Split(Regex(self.pattern), "removed", invert=True).pre_tokenize_str
+        pieces = [[piece.encode() for piece, _ in matches(text)] for text in texts]
+        ids, bounds = self.merge(list(itertools.chain.from_iterable(pieces)))
         return binary_array(ids, bounds[bounds_of(list(map(len, pieces)))])
 
     @cached_property

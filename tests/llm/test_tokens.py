@@ -62,6 +62,7 @@ def test_the_rank_queue_gives_the_lowest_bucket_across_all_levels():
 def test_encoding_equals_tiktoken_on_tricky_and_very_long_pre_tokens(codec, by_tiktoken):
     draws = random.Random(2)
     texts = [*tricky_texts(5000), "".join(draws.choices("etaoinsh", k=30_000)), "=" * 30_001, " " * 9_999 + "x"]
+    texts += [f"a{chr(point)}'s" for point in [*range(0x3100), *range(0x10900, 0x11000)]]
     encoded = codec.encode(pa.array(texts))
     assert encoded.to_pylist() == [id_bytes(by_tiktoken(text)) for text in texts]
     assert codec.decode(encoded).to_pylist() == [text.encode() for text in texts]
