@@ -2,7 +2,10 @@ import gzip
 import random
 from pathlib import Path
 
+import pytest
+
 from tabwright.llm import jobs, warc
+from tabwright.llm.files import new_file
 from tests.llm.support import frame, in_any_order, prose, sha256, table_folder
 
 SCHEMA = "page_id bigint, url string, html string"
@@ -67,5 +70,17 @@ def test_the_whole_records_of_damaged_archives_are_kept(spark, tmp_path):
     assert warc.read_records(warc.read_index(spark, str(tmp_path / "out")), str(tmp_path / "out")).count() == 8
 
 
+def test_a_file_survives_failed_and_repeated_attempts_to_write_it(tmp_path):
+    address = f"file:{tmp_path}/archive"
+    with new_file(address) as slow, new_file(address) as speculative:
+        for attempt in (slow, speculative):
+            attempt.write(b"whole")
+        assert not (tmp_path / "archive").exists()
+    with pytest.raises(InterruptedError), new_file(address) as lost:
+        lost.write(b"wh")
+        raise InterruptedError
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"whole"]
+
+
 def test_an_empty_table_has_no_records(spark, tmp_path):
     assert jobs.archive_pages(spark, table_folder(tmp_path, pages=frame(spark, [], SCHEMA))).collect() == []
