@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import logging
 import tempfile
 import threading
 import uuid
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.runtime.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _PACKAGE = "tabwright"
@@ -89,6 +92,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             _add_sources(archive, resources.files(_PACKAGE), _PACKAGE)
         folder = Folder(spark, new_shared_path(spark, "package"))
+        if folder.address.startswith("file:") and not is_local(spark):
+            logger.warning("%s is a local path, so it must be mounted on every executor", CHECKPOINT_SETTING)
         folder.write_bytes(f"{_PACKAGE}-workers.zip", content.getvalue())
         folder.remove_at_exit()
         context.addPyFile(folder.path(f"{_PACKAGE}-workers.zip"))
