@@ -65,9 +65,10 @@ class BlobLedger:
         with Scratch(self.spark, "unseen-blobs") as scratch:
             unseen, count = scratch.store_counted(self._unseen(references, rules))
             if count:
-                # Each blob is fetched from one of its paths, so its copies are never gathered.
+                # Each blob is fetched from one of its paths, so its copies are never gathered. Spark knows the stored
+                # table's size in bytes, and spares the texts their shuffle when only a few blobs are new.
                 texts = addressed.select("path", "blob", text_or_empty("row.text").alias("text"))
-                fetched = texts.join(sized_side(unseen, count), ["path", "blob"])
+                fetched = texts.join(unseen, ["path", "blob"])
                 scanned = fetched.select("blob", "rules", _hits(rules).alias("hits"))
                 self.folder.publish_parquet(f"batch-{uuid.uuid4().hex}", scanned)
         found = Scratch(self.spark, "findings").store(self._spans(rules))
