@@ -97,7 +97,9 @@ class BlobLedger:
 
 def redact(versions: DataFrame, findings: DataFrame, mask: str = MASK) -> DataFrame:
     """The rows that were scanned, with ``mask`` in place of each secret in ``text``. All else stays as it is."""
-    found = findings.where(F.size("spans") > 0).dropDuplicates(["path", "blob"])
+    affected = findings.where(F.size("spans") > 0).dropDuplicates(["path", "blob"])
+    stored = Scratch(versions.sparkSession, "redactions").store(affected)
+    found = sized_side(stored, stored.select(F.explode("spans")).count())
     rows = _addressed(versions, findings.schema["path"].dataType.names).join(found, ["path", "blob"], "left")
     blanked = blank_out(text_or_empty("row.text"), F.col("spans"), mask)
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(blanked)
