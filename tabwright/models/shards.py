@@ -11,7 +11,7 @@ import copy
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -25,7 +25,7 @@ from tabwright.operators.preparation import TrainingSet
 from tabwright.runtime.parallel import cached
 from tabwright.runtime.partials import Batches, as_matrix, emit_partials, fold_partitions
 from tabwright.runtime.scratch import Scratch
-from tabwright.runtime.session import ship_package
+from tabwright.runtime.session import cached_checkpoint, ship_package
 
 BLOCK_ROWS = 32_768
 MAX_SHARD_ROWS = 2**22
@@ -98,17 +98,19 @@ class Shards:
         blocks = dealt.sortWithinPartitions("row_hash").mapInArrow(
             lambda batches: _pack(batches, width, dtype, order), "shard int, place int, block binary"
         )
-        # With the blocks stored, a lost executor costs one reread of them instead of a new scan of the table.
-        self._scratch = Scratch(spark, "shards")
-        self._stored = self._scratch.store(blocks.withColumn("turn", F.expr(f"shard div {count}")), "turn")
-        self.blocks = self._blocks_in(0).persist()
+        self._storage = ExitStack()
+        if turns > 1:
+            scratch = self._storage.enter_context(Scratch(spark, "shards"))
+            self._stored = scratch.store(blocks.withColumn("turn", F.expr(f"shard div {count}")), "turn")
+            blocks = self._blocks_in(0)
+        # After the checkpoint, a lost executor costs one reread of its blocks instead of a new scan and shuffle.
+        self.blocks = self._storage.enter_context(cached_checkpoint(blocks))
 
     def __enter__(self):
         return self
 
-    def __exit__(self, *failure):
-        self.blocks.unpersist()
-        self._scratch.__exit__(*failure)
+    def __exit__(self, *_):
+        self._storage.close()
 
     def by_turn(self) -> Iterator[Self]:
         """The sets of shards, one after another."""

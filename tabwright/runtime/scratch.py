@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.runtime.session import new_shared_path
-from tabwright.runtime.storage import Folder
+from tabwright.runtime.storage import OwnFolder
 
 
-class Scratch(Folder):
+class Scratch(OwnFolder):
     """A new folder for one job's intermediate data.
 
     It is removed at the end of a ``with`` block. Otherwise it stays until the application ends, which suits tables
@@ -29,9 +29,7 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *_) -> None:
-        own = self._path_class(self.location)
-        self._file_system.cancelDeleteOnExit(own)
-        self._file_system.delete(own, True)
+        self.remove()
 
     def store(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute a DataFrame once, as a Parquet table, and return a scan of it."""

@@ -8,13 +8,14 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.runtime.storage import Folder
+from tabwright.runtime.storage import OwnFolder
 
 logger = logging.getLogger(__name__)
 
@@ -76,11 +77,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(location)
     frozen = df.checkpoint()
-    written = frozen._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    Folder(df.sparkSession, written).remove_at_exit()
+    _files_of(frozen).remove_at_exit()
     return frozen
 
 
+@contextmanager
+def cached_checkpoint(df: DataFrame) -> Iterator[DataFrame]:
+    """A ``checkpoint`` for many passes. It is cached for the length of a block, and then its files are removed."""
+    frozen = checkpoint(df)
+    try:
+        yield frozen.persist()
+    finally:
+        frozen.unpersist()
+        _files_of(frozen).remove()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, once per application."""
     context = spark.sparkContext
@@ -91,7 +102,7 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             _add_sources(archive, resources.files(_PACKAGE), _PACKAGE)
-        folder = Folder(spark, new_shared_path(spark, "package"))
+        folder = OwnFolder(spark, new_shared_path(spark, "package"))
         if folder.address.startswith("file:") and not is_local(spark):
             logger.warning("%s is a local path, so it must be mounted on every executor", CHECKPOINT_SETTING)
         folder.write_bytes(f"{_PACKAGE}-workers.zip", content.getvalue())
@@ -100,6 +111,10 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(application)
 
 
+def _files_of(frozen: DataFrame) -> OwnFolder:
+    return OwnFolder(frozen.sparkSession, frozen._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+
+
 def _add_sources(archive: zipfile.ZipFile, directory: Traversable, prefix: str) -> None:
     for entry in directory.iterdir():
         if entry.is_dir():

@@ -83,10 +83,6 @@ class Folder:
             self._file_system.delete(self._hadoop_path(name), True)
             self._written.remove(name)
 
-    def remove_at_exit(self) -> None:
-        """Have the whole folder removed when the application ends. Only for folders that the library has just made."""
-        self._file_system.deleteOnExit(self._path_class(self.location))
-
     def _create(self, name: str, content: bytes) -> None:
         path = self._file_system.makeQualified(self._hadoop_path(name))
         if path.toUri().getScheme() == "file":
@@ -109,3 +105,14 @@ class Folder:
 
     def _hadoop_path(self, name: str):
         return self._path_class(self.path(name))
+
+
+class OwnFolder(Folder):
+    """A folder that the library has just made for itself, and may therefore remove."""
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path_class(self.location))
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._path_class(self.location))
+        self._file_system.delete(self._path_class(self.location), True)

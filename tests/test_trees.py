@@ -7,7 +7,7 @@ from pytest import approx
 
 from tabwright.models import boosting, forest
 from tabwright.models.boosting import BoostingSettings, boost, stopping_point
-from tabwright.models.fitting import TreeSettings, fit_classic_models, fit_forest
+from tabwright.models.fitting import TreeSettings, fit_classic_models
 from tabwright.models.forest import ForestSettings, grow_forest
 from tabwright.models.histograms import BinnedShards
 from tabwright.models.model import Model
@@ -122,9 +122,10 @@ def test_a_deep_forest_is_the_same_however_its_work_is_divided(data, shards, mon
 
 def test_a_fit_leaves_no_copy_of_its_rows(spark, data):
     folder = Folder(spark, shared_folder(spark))
-    before = folder.matching("*/*")
-    fit_forest(data, TreeSettings(forest=ForestSettings(trees=1, max_depth=1)))
-    assert [name for name in folder.matching("*/*") if name not in before and "package" not in name] == []
+    before = set(folder.matching("*/*"))
+    with BinnedShards(data):
+        stored = {name for name in folder.matching("*/*") if "package" not in name} - before
+    assert stored and stored.isdisjoint(folder.matching("*/*"))
 
 
 def test_the_forest_learns_and_finds_the_driving_features(spark, data, shards, sides):
