@@ -9,18 +9,24 @@ from pyspark.sql import DataFrame
 BLANKS = r"\x20\x09-\x0D"
 SYMBOLS = r"[#*$%&|<>]"
 
-# Sorting brings equal windows together. The hash only makes most comparisons cheap; the words decide.
-_SORTED_WINDOWS = """
+# Each window's hash above its position, as one number, because plain numbers sort far faster than structs.
+_SORTED_KEYS = """
     sort_array(transform(
-        slice(words, 3, size(words)),
-        (third, at) -> struct(xxhash64(words[at], words[at + 1], third) AS hash,
-                              words[at] AS first, words[at + 1] AS second, third, at)))
+        slice(words, 3, size(words)), (third, at) -> shiftleft(xxhash64(words[at], words[at + 1], third), 31) | at))
+"""
+# Only the windows that share their hash with a neighbour are then sorted by their words, which decide.
+_SUSPECT_WINDOWS = """
+    sort_array(transform(
+        transform(
+            filter(keys, (key, i) ->
+                shiftright(key ^ get(keys, i - 1), 31) = 0 OR shiftright(key ^ get(keys, i + 1), 31) = 0),
+            key -> int(key & 2147483647)),
+        at -> struct(array_join(slice(words, at + 1, 3), ' ') AS text, at)))
 """
 _REPEAT_WORDS = """
     size(array_distinct(flatten(transform(
-        filter(transform(windows, (_, i) -> i), i -> i > 0 AND windows[i].hash = windows[i - 1].hash
-               AND slice(words, windows[i].at + 1, 3) = slice(words, windows[i - 1].at + 1, 3)),
-        i -> concat(sequence(windows[i].at, windows[i].at + 2), sequence(windows[i - 1].at, windows[i - 1].at + 2))))))
+        filter(windows, (window, i) -> window.text IN (get(windows, i - 1).text, get(windows, i + 1).text)),
+        window -> array(window.at, window.at + 1, window.at + 2)))))
 """
 
 
@@ -41,7 +47,8 @@ def text_statistics(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
         f"bigint(regexp_count(text, r'{SYMBOLS}')) AS n_symbols",
         r"bigint(regexp_count(text, r'\p{Lu}')) AS n_capitals",
     )
-    return split.selectExpr("*", f"{_SORTED_WINDOWS} AS windows").selectExpr(
+    keyed = split.selectExpr("*", f"{_SORTED_KEYS} AS keys")
+    return keyed.selectExpr("*", f"{_SUSPECT_WINDOWS} AS windows").selectExpr(
         *keep,
         "bigint(size(words)) AS n_words",
         "bigint(length(array_join(words, ''))) AS word_chars",
