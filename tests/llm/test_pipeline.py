@@ -26,6 +26,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     checksums = [zlib.crc32(id_bytes([*ids, 1])) for ids in library_ids(jobs.WORD_VOCABULARY, kept.values())]
     found = corpus_pipeline.run(spark, folder).collect()
     assert sorted((row.doc_id, row.ids_crc32) for row in found) == list(zip(kept, checksums))
+    # The gibberish has ordinary statistics, so it is the classifier that removed it.
+    typical = corpus_pipeline.drop_outliers(spark, documents(spark, texts.items()), folder)
+    assert set(texts) - {row.doc_id for row in typical.select("doc_id").collect()} == {100, 101}
 
 
 def test_stages_carry_odd_rows_and_extra_columns(spark, tmp_path):
