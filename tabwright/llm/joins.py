@@ -1,7 +1,9 @@
-"""Join sides whose size is known before the join is planned."""
+"""Joins to a side whose size is known before they are planned, so that wide rows are shuffled only if they must be."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,13 @@ from tabwright.runtime.scratch import Scratch
 
 MAX_BROADCAST_ROWS = 100_000
 
+# A sieve lets about one stranger in 32 through, until it has reached its bound of 64 MB.
+SIEVE_BITS_PER_KEY = 32
+MAX_SIEVE_BITS = 2**29
+
+# The size of the bitmaps that ``bitmap_construct_agg`` makes.
+_PAGE_BITS = 32_768
+
 
 def sized_side(stored: DataFrame, rows: int) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has few enough.
@@ -22,3 +31,34 @@ def sized_side(stored: DataFrame, rows: int) -> DataFrame:
 def stored_side(scratch: Scratch, df: DataFrame) -> DataFrame:
     """Store a table of narrow rows, count them, and return it as a ``sized_side``."""
     return sized_side(*scratch.store_counted(df))
+
+
+def join_sparse(wide: DataFrame, stored: DataFrame, rows: int, keys: Sequence[str], how: str) -> DataFrame:
+    """An ``inner``, ``semi``, ``left`` or ``anti`` join of wide rows to a stored table that matches few of them.
+
+    A small table is broadcast. For a larger one, only the wide rows that pass a ``sieve`` are shuffled, unless it
+    has so many ``rows`` that most would. All three plans give the same result.
+    """
+    if not MAX_BROADCAST_ROWS < rows <= MAX_SIEVE_BITS // 2:
+        return wide.join(sized_side(stored, rows), list(keys), how)
+    likely, strangers = sieve(wide, stored, rows, keys)
+    joined = likely.join(stored, list(keys), how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.union(strangers.select(*(name if name in wide.columns else F.lit(None) for name in joined.columns)))
+
+
+def sieve(wide: DataFrame, stored: DataFrame, rows: int, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split wide rows, where they lie, into those whose ``keys`` may be in a stored table and those whose are not.
+
+    The stored keys are hashed into a bitmap of at most ``MAX_SIEVE_BITS``, which is broadcast. Null is a key like
+    any other.
+    """
+    bits = min(SIEVE_BITS_PER_KEY * max(rows, 1), MAX_SIEVE_BITS)
+    # Equal numbers of different types have different hashes.
+    bit = F.pmod(F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in keys)), F.lit(bits))
+    place = [F.floor(bit / _PAGE_BITS).alias("page"), (bit % _PAGE_BITS).alias("bit")]
+    pages = stored.select(*place).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    marked = wide.select(F.struct("*").alias("row"), *place).join(F.broadcast(pages), "page", "left")
+    is_set = F.expr("bit_get(int(conv(hex(substr(bitmap, int(bit div 8) + 1, 1)), 16, 10)), int(bit % 8)) <=> 1")
+    return marked.where(is_set).select("row.*"), marked.where(~is_set).select("row.*")
