@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
 from tabwright.llm.batches import text_or_empty
-from tabwright.llm.joins import sized_side
+from tabwright.llm.joins import join_sparse
 from tabwright.llm.secret_rules import DEFAULT_RULES, Rule, blank_out
 from tabwright.runtime.scratch import Scratch
 from tabwright.sources.outputs import JobOutput
 
 MASK = "[REDACTED]"
 
+_VERSION = ["path", "blob"]
 _ENTRY_SCHEMA = "blob binary, rules array<string>, hits array<struct<rule: string, start: int, end: int>>"
 
 
@@ -61,14 +62,17 @@ class BlobLedger:
         if not rules:
             raise ValueError("A scan needs at least one rule")
         addressed = _addressed(versions, path)
-        references = Scratch(self.spark, "blobs").store(addressed.select("path", "blob"))
+        references, total = Scratch(self.spark, "blobs").store_counted(addressed.select(*_VERSION))
         with Scratch(self.spark, "unseen-blobs") as scratch:
             unseen, count = scratch.store_counted(self._unseen(references, rules))
             if count:
-                # Each blob is fetched from one of its paths, so its copies are never gathered. Spark knows the stored
-                # table's size in bytes, and spares the texts their shuffle when only a few blobs are new.
-                texts = addressed.select("path", "blob", text_or_empty("row.text").alias("text"))
-                fetched = texts.join(unseen, ["path", "blob"])
+                # Each blob is fetched from one of its paths, so its copies are never gathered. The texts meet the
+                # shorter list: the versions to read, or in a first scan those to pass over.
+                texts = addressed.select(*_VERSION, text_or_empty("row.text").alias("text"))
+                if 2 * count <= total:
+                    fetched = join_sparse(texts, unseen, count, _VERSION, "inner")
+                else:
+                    fetched = _all_but_settled(texts, references.join(unseen, _VERSION, "left"), rules, scratch)
                 scanned = fetched.select("blob", "rules", _hits(rules).alias("hits"))
                 self.folder.publish_parquet(f"batch-{uuid.uuid4().hex}", scanned)
         found = Scratch(self.spark, "findings").store(self._spans(rules))
@@ -97,15 +101,23 @@ class BlobLedger:
 
 def redact(versions: DataFrame, findings: DataFrame, mask: str = MASK) -> DataFrame:
     """The rows that were scanned, with ``mask`` in place of each secret in ``text``. All else stays as it is."""
-    affected = findings.where(F.size("spans") > 0).dropDuplicates(["path", "blob"])
+    affected = findings.where(F.size("spans") > 0).dropDuplicates(_VERSION)
     stored = Scratch(versions.sparkSession, "redactions").store(affected)
-    found = sized_side(stored, stored.select(F.explode("spans")).count())
-    rows = _addressed(versions, findings.schema["path"].dataType.names).join(found, ["path", "blob"], "left")
+    addressed = _addressed(versions, findings.schema["path"].dataType.names)
+    rows = join_sparse(addressed, stored, stored.select(F.explode("spans")).count(), _VERSION, "left")
     blanked = blank_out(text_or_empty("row.text"), F.col("spans"), mask)
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(blanked)
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _all_but_settled(texts: DataFrame, pending: DataFrame, rules: Sequence[Rule], scratch: Scratch) -> DataFrame:
+    """The texts that have ``rules`` pending, found by joining only the versions that do not need every rule."""
+    exceptions = pending.withColumn("rules", F.coalesce("rules", F.array())).where(F.size("rules") < len(rules))
+    joined = join_sparse(texts, *scratch.store_counted(exceptions.distinct()), _VERSION, "left")
+    every_rule = F.lit([rule.version for rule in rules])
+    return joined.withColumn("rules", F.coalesce("rules", every_rule)).where(F.size("rules") > 0)
+
+
 def _addressed(versions: DataFrame, path: Sequence[str]) -> DataFrame:
     """Structs compare null fields as equal, and keep the input's column names apart from these."""
     return versions.select(
