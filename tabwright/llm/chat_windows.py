@@ -22,8 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabwright.llm.batches import Batches, bytes_of, in_rows, in_slices, map_batches, text_or_empty, to_batches
 from tabwright.llm.chat_template import TURN_END, parse_turns, render_turn, turn_header, unescape
+from tabwright.llm.joins import sieve
 from tabwright.llm.tokenizing import TextEncoder
 from tabwright.llm.word_cache import TOKEN
+from tabwright.runtime.scratch import Scratch
 
 SYSTEM = "system"
 ASSISTANT = "assistant"
@@ -123,15 +125,23 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
         conversations = itertools.groupby(in_rows(batches), itemgetter("conv_id"))
         return to_batches(itertools.starmap(_digest, conversations), _DIGESTS)
 
-    ordered = read_back(windows.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window_no"))
-    parts = ordered.selectExpr(
+    # Most conversations fit one window, which can be digested where it lies.
+    longer = windows.groupBy("conv_id").count().where("count > 1").select("conv_id")
+    scattered, whole = sieve(windows, *Scratch(windows.sparkSession, "longer").store_counted(longer), ["conv_id"])
+    gathered = scattered.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window_no")
+    schema = from_arrow_schema(_DIGESTS)
+    return map_batches(_parts(gathered), digest, schema).union(map_batches(_parts(whole), digest, schema))
+
+
+def _parts(windows: DataFrame) -> DataFrame:
+    """What each window adds to the digests of its conversation."""
+    return read_back(windows).selectExpr(
         "conv_id",
         "size(turns) AS n_turns",
         r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS listing",
         "loss_text",
         "length(text) AS formatted_chars",
     )
-    return map_batches(parts, digest, from_arrow_schema(_DIGESTS))
 
 
 def _sections(turns: DataFrame, settings: WindowSettings) -> DataFrame:
