@@ -71,17 +71,19 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         WHEN has_open_quote THEN 'open_quote'
         WHEN size(cells) > size(names) THEN 'extra_cells'
         WHEN {KEY} IS NULL THEN 'bad_id'
-        WHEN NOT forall(tokens, token -> {is_gap_sql("token")} OR {is_number_sql("token")}) THEN 'bad_number' END"""
+        WHEN array_contains(numbers, double('NaN')) THEN 'bad_number' END"""
     status = """
         CASE WHEN text = '' THEN 'skipped' WHEN NOT is_data THEN 'header'
         WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END"""
-    numbers = f"transform(tokens, token -> if({is_gap_sql('token')}, NULL, double(token)))"
+    # Every spelling of NaN is a gap, which leaves the value itself free to mark a bad cell.
+    cell = "get(cells, place)"
+    number = f"CASE WHEN {is_number_sql(cell)} THEN double({cell}) WHEN NOT {is_gap_sql(cell)} THEN double('NaN') END"
     return (
         _with_cells(lines)
         .selectExpr(
             "*",
             f"{integer_sql('get(cells, id_place)')} AS {KEY}",
-            "transform(places, place -> get(cells, place)) AS tokens",
+            f"transform(places, place -> {number}) AS numbers",
         )
         # A generator keeps a later filter on the status from being pushed down as a second copy of the parsing.
         .selectExpr("*", f"explode(array({reason})) AS reason")
@@ -92,7 +94,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
             "reason",
             "if(reason IS NULL, NULL, line_text) AS line_text",
             KEY,
-            f"if(is_data AND reason IS NULL, {numbers}, NULL) AS measurements",
+            "if(is_data AND reason IS NULL, numbers, NULL) AS measurements",
         )
     )
 
