@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
 
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +20,13 @@ from tabwright.models import fitting
 from tabwright.models.fitting import TreeSettings
 from tabwright.models.linear import Regression, co_moments
 from tabwright.models.model import Model
+from tabwright.models.spark_ml import fit_estimator
 from tabwright.operators import scoring
 from tabwright.operators.imputation import pooled_median
 from tabwright.operators.metrics import LEADERBOARD_FIELDS, evaluate, nested_metrics, rank_models
 from tabwright.operators.outliers import DEFAULT_STRENGTH, STRENGTHS, Strength, fit_outlier_filters
 from tabwright.operators.preparation import TrainingSet
+from tabwright.operators.split import DEFAULT_SEED
 from tabwright.operators.transforms import fit_targets
 from tabwright.plans.preparation import cleaned_sets, load_training_set
 from tabwright.runtime.parallel import concurrently
@@ -62,8 +65,36 @@ def train_and_compare_models(
 
 def train_and_compare(data: TrainingSet, output: JobOutput, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Do the work of ``train_and_compare_models`` on any prepared training set."""
+    return _compare_and_save(data, fitting.fit_classic_models(data, settings), output)
+
+
+def train_spark_ml_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    target: str = DEFAULT_TARGET,
+    trees: int = 100,
+    forest_depth: int = 8,
+    boosted_depth: int = 3,
+) -> DataFrame:
+    """Do ``train_and_compare_models`` with Spark ML's boosted trees and forest, and write the same files.
+
+    The forest tries a third of the features at each split. Boosting takes its first tree at full weight and grows
+    all ``trees``. Spark ML proposes thresholds from a sample of the rows, and then rates them on all rows.
+    """
+    data = load_training_set(spark, data_dir, target)
+    estimators = (
+        GBTRegressor(maxIter=trees, maxDepth=boosted_depth, stepSize=0.05, subsamplingRate=0.8, seed=DEFAULT_SEED),
+        RandomForestRegressor(numTrees=trees, maxDepth=forest_depth, minInstancesPerNode=5, seed=DEFAULT_SEED),
+    )
+    fits = [*(partial(fit_estimator, data, estimator) for estimator in estimators), partial(fitting.fit_linear, data)]
+    output = JobOutput.of(spark, output_dir, "train_spark_ml_models")
+    return _compare_and_save(data, concurrently(spark, *fits), output).drop("target_name", "log_kind")
+
+
+def _compare_and_save(data: TrainingSet, models: Sequence[Model], output: JobOutput) -> DataFrame:
     output.note("preparation", data.summary())
-    models = fitting.fit_classic_models(data, settings)
 
     def compare() -> DataFrame:
         predictions = scoring.validation_predictions(data, models)
