@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.functions.columns import lookup
 from tabwright.operators.audit import column_audit
 from tabwright.operators.correlation import correlation_matrix
+from tabwright.operators.drift import column_drift
 from tabwright.operators.grouped import describe_by
 from tabwright.operators.imputation import counted_pooled_median
 from tabwright.operators.normality import SortedValues
@@ -158,6 +159,16 @@ def site_target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_by(train, SITE, KEY, targets, "target_name")
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
+    """Show how far each feature of the test and hold-out tables has moved from the training table.
+
+    Models extrapolate on features with major drift, so read this before trusting their predictions.
+    """
+    train = load_table(spark, data_dir, TRAIN)
+    others = {table: load_table(spark, data_dir, table) for table in (TEST, HOLDOUT)}
+    return column_drift(train, others, feature_columns(train), bins).withColumnRenamed("column_name", "feature_name")
+
+
 def approximate_column_percentiles(spark: SparkSession, data_dir: str, *, rank_error: float = 0.001) -> DataFrame:
     """Estimate nine percentiles of every feature and target in one pass, with a bounded rank error."""
     train, targets = _training_targets(spark, data_dir)
