@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabwright.llm.batches import Batches, in_rows, map_batches, text_or_empty, to_batches
 from tabwright.llm.files import new_file, open_file, unused_folder
-from tabwright.llm.joins import stored_side
+from tabwright.llm.joins import join_sparse, stored_side
 from tabwright.llm.warc_records import (
     RECORD_END,
     Header,
@@ -88,8 +88,8 @@ def write_archives(
         digests = scratch.store(payloads.where(F.length("payload") >= min_revisit_bytes).select("page.*"))
         groups = digests.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("copies"))
         copies = digests.join(stored_side(scratch, groups.where("copies > 1")), "digest").where("!(id <=> refers_to)")
-        revisits = stored_side(scratch, copies.selectExpr("struct(id, digest) AS page", "refers_to").distinct())
-        records = payloads.join(revisits, "page", "left").drop("page")
+        revisits = scratch.store_counted(copies.selectExpr("struct(id, digest) AS page", "refers_to").distinct())
+        records = join_sparse(payloads, *revisits, ["page"], "left").drop("page")
         return Scratch(spark, "archives").store(map_batches(records, write, from_arrow_schema(_WRITTEN)))
 
 
