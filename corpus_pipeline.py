@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.jaccard_join import jaccard_components
 from tabwright.llm.jobs import DOCUMENTS, LABELS, packing_plan
-from tabwright.llm.joins import stored_side
+from tabwright.llm.joins import join_sparse, stored_side
 from tabwright.llm.quality_rules import judge_quality
 from tabwright.llm.resampling import select_by_labels
 from tabwright.llm.secret_ledger import BlobLedger, redact
@@ -84,6 +84,7 @@ def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
-    """The rows whose ``key`` is not in the one column of ``keys``. Few keys are broadcast, so no text is shuffled."""
-    unwanted = stored_side(Scratch(docs.sparkSession, "unwanted"), keys.toDF("key"))
-    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(unwanted, "key", "anti").select("row.*")
+    """The rows whose ``key`` is not in the one column of ``keys``."""
+    unwanted = Scratch(docs.sparkSession, "unwanted").store_counted(keys.toDF("key"))
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return join_sparse(keyed, *unwanted, ["key"], "anti").select("row.*")
