@@ -1,8 +1,10 @@
 import random
 import zlib
 
+import pytest
+
 import corpus_pipeline
-from tabwright.llm import jobs
+from tabwright.llm import jobs, joins
 from tests.llm.support import documents, frame, id_bytes, in_any_order, library_ids, prose, table_folder, with_odd_rows
 
 LABEL_SCHEMA = "doc_id bigint, quality int"
@@ -31,7 +33,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(texts) - {row.doc_id for row in typical.select("doc_id").collect()} == {100, 101}
 
 
-def test_stages_carry_odd_rows_and_extra_columns(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "sieved"])
+def test_stages_carry_odd_rows_and_extra_columns(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     text = prose(random.Random(2), 100)
     rows = [*with_odd_rows([text]), (None, text)]
     docs, folder = documents(spark, rows), table_folder(tmp_path, labels=frame(spark, [], LABEL_SCHEMA))
