@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import itertools
+import sys
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,33 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with a function that uses this package."""
+
+    def run(batches: Batches) -> Batches:
+        with lean_worker():
+            yield from function(batches)
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
+
+
+@contextmanager
+def lean_worker() -> Iterator[None]:
+    """Hand unused memory back to the system before and after a piece of work.
+
+    Spark reuses its Python workers, and the allocators of Arrow and of the C library each keep what they have freed.
+    A worker would otherwise hold the peaks of its earlier stages on top of what the current one needs.
+    """
+    release_memory()
+    try:
+        yield
+    finally:
+        release_memory()
+
+
+def release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def bytes_of(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +93,7 @@ def in_slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Batches
         firsts = np.unique(starts // size, return_index=True)[1]
         for first, stop in itertools.pairwise([*firsts, batch.num_rows]):
             yield batch[first:stop]
+        release_memory()
 
 
 def in_rows(batches: Batches) -> Iterator[dict]:

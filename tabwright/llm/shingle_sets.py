@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabwright.llm.batches import binary_array, bounds_of, bytes_of, texts_of
+from tabwright.llm.batches import binary_array, bounds_of, bytes_of, in_slices, lean_worker, texts_of
 from tabwright.llm.words import gram_hashes, word_hashes
 from tabwright.runtime.session import ship_package
 
 SKETCH_WORDS = 4
 
 _BYTES_PER_ROW = 64
+_HASHED_AT_ONCE = 2**20
 _COUNTS = "bucket int, block int, prints binary, docs binary"
 _FREQUENCIES = "block int, bucket int, frequencies binary"
 _SETS = pa.schema(
@@ -81,10 +83,12 @@ def ordered_sets(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     shift = 32 - (count - 1).bit_length()
 
     def count_block(block: pa.Table) -> pa.Table:
-        return _count_block(block, settings, shift)
+        with lean_worker():
+            return _count_block(block, settings, shift)
 
     def order_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _order_block(block, answers, settings, shift)
+        with lean_worker():
+            return _order_block(block, answers, settings, shift)
 
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")).groupBy("block")
     answers = blocks.applyInArrow(count_block, _COUNTS).groupBy("bucket").applyInArrow(_total_bucket, _FREQUENCIES)
@@ -144,18 +148,25 @@ def _describe_set(doc_id: int, hashes: np.ndarray, frequencies: np.ndarray, perc
 
 
 def _block_sets(block: pa.Table, n: int) -> dict[int, np.ndarray]:
-    """The sorted, distinct shingle hashes of each id. A text of fewer than ``n`` words is one shingle."""
-    words, word_bounds = word_hashes(pc.ascii_lower(block["text"].combine_chunks()))
-    grams, bounds = gram_hashes(words, word_bounds, n)
+    """The sorted, distinct shingle hashes of each id. Hashing takes much memory, so it goes in slices."""
     sets = {}
+    for rows in in_slices(block.to_batches(), "text", _HASHED_AT_ONCE):
+        for doc_id, own in zip(rows["doc_id"].to_pylist(), _shingles(rows["text"], n)):
+            own = np.sort(np.concatenate([own, sets[doc_id]]) if doc_id in sets else own)
+            sets[doc_id] = own[_starts_run(own)]
+    return sets
+
+
+def _shingles(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
+    """The shingle hashes of each text. One of fewer than ``n`` words is a single shingle."""
+    words, word_bounds = word_hashes(pc.ascii_lower(texts))
+    grams, bounds = gram_hashes(words, word_bounds, n)
     spans = zip(itertools.pairwise(word_bounds.tolist()), itertools.pairwise(bounds.tolist()))
-    for doc_id, ((first, stop), (first_gram, stop_gram)) in zip(block["doc_id"].to_pylist(), spans):
-        own = grams[first_gram:stop_gram]
+    for (first, stop), (first_gram, stop_gram) in spans:
         if 0 < stop - first < n:
-            own = gram_hashes(words[first:stop], np.array([0, stop - first]), stop - first)[0]
-        own = np.sort(np.concatenate([own, sets[doc_id]]) if doc_id in sets else own)
-        sets[doc_id] = own[_starts_run(own)]
-    return sets
+            yield gram_hashes(words[first:stop], np.array([0, stop - first]), stop - first)[0]
+        else:
+            yield grams[first_gram:stop_gram]
 
 
 def _starts_run(ordered: np.ndarray) -> np.ndarray:
