@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import operator
 from collections.abc import Callable
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,12 +16,14 @@ class Rule:
     """A Java regular expression that never matches the empty text. The secret is ``group``, which must end the match.
 
     Matches are taken leftmost first, without overlap; those whose secret is under ``min_length`` are then dropped.
+    A span covers just the secret, which suits masking, or with ``whole_match`` also the words that announce it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -32,13 +34,16 @@ class Rule:
         """The ``start`` and exclusive ``end`` of every secret, in code points."""
         pattern = F.lit(self.pattern)
 
+        def extent(match: Column, secret: Column) -> Column:
+            return F.when(F.length(secret) >= self.min_length, F.length(match if self.whole_match else secret))
+
         def locate(matches: Column) -> Column:
             # A match ends where all matches so far and the gaps before them end.
             gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
             ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
             secrets = F.regexp_extract_all(text, pattern, self.group) if self.group else matches
-            spans = F.zip_with(ends, secrets, lambda end, secret: _span(end - F.length(secret), end))
-            long_enough = F.filter(spans, lambda span: span.end - span.start >= self.min_length)
+            spans = F.zip_with(ends, F.zip_with(matches, secrets, extent), lambda end, size: _span(end - size, end))
+            long_enough = F.filter(spans, lambda span: span.start.isNotNull())
             return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
         return _once(F.regexp_extract_all(text, pattern, 0), locate)
@@ -64,6 +69,9 @@ DEFAULT_RULES = (
     Rule("bearer", r"Bearer\x20+([A-Za-z0-9._~+/=-]{20,})", group=1),
 )
 
+# For reports, which locate an assignment from its keyword on.
+REPORT_RULES = tuple(replace(rule, whole_match=rule.kind == "assign") for rule in DEFAULT_RULES)
+
 
 def blank_out(text: Column, spans: Column, mask: str) -> Column:
     """The text with ``mask`` in place of each of the sorted spans. Spans that overlap share one mask."""
