@@ -12,7 +12,7 @@ from tabwright.__main__ import build_parser, jobs
 from tabwright.models.shards import MAX_SHARD_ROWS, in_blocks, shard_count
 from tabwright.runtime.broadcasts import MAX_BROADCAST_BYTES, broadcast_checked
 from tabwright.runtime.parallel import concurrently, spread
-from tabwright.runtime.partials import fold_partitions
+from tabwright.runtime.partials import FAN_IN, fold_partitions
 from tabwright.runtime.scratch import Scratch
 from tabwright.runtime.session import shared_folder
 from tabwright.runtime.small_tables import broadcast_if_small, pin
@@ -108,6 +108,11 @@ def test_shards_stay_bounded(rows):
     assert rows / shard_count(rows, 1000) <= MAX_SHARD_ROWS
 
 
+@pytest.mark.parametrize("rows", [10**6, 10**7, 5 * 10**7])
+def test_results_of_shards_merge_without_a_shuffle_while_the_shards_have_room(rows):
+    assert shard_count(rows, 1000) <= FAN_IN
+
+
 def test_the_command_line_offers_every_job_with_its_options():
     assert {"run_full_workflow", "load_csv_folder", "stream_daily_metrics"} <= set(jobs())
     options = build_parser().parse_args(["filter_single_target", "data", "--strength", "2.5"])
