@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pytest import approx
 
-from tabwright.models.spark_ml import fit_estimator, to_ensemble
+from tabwright.models.spark_ml import fit_estimator, fit_estimators, to_ensemble
 from tabwright.operators.preparation import prepare_target
 from tabwright.plans import prediction, training
 from tests.support import INF, NAN, numbers, rows_of
@@ -43,6 +43,18 @@ def test_converted_gains_are_falls_in_the_squared_error_of_the_residuals(data):
         residuals = residuals - router.predict(x.T.copy())
 
 
+def test_estimators_share_one_copy_of_the_rows_and_write_none(spark, data, monkeypatch):
+    estimators = [GBTRegressor(maxIter=2, maxDepth=2, seed=1), RandomForestRegressor(numTrees=2, seed=1, labelCol="z")]
+    alone = [fit_estimator(data, estimator) for estimator in estimators]
+    frames, copies = type(data.table), []
+    persist = frames.persist
+    monkeypatch.setattr(frames, "persist", lambda rows: copies.append(rows) or persist(rows))
+    monkeypatch.setattr(frames, "checkpoint", lambda *_: pytest.fail("The rows were written out"))
+    for together, single in zip(fit_estimators(data, estimators), alone, strict=True):
+        assert np.concatenate(together.predictor.trees).tolist() == np.concatenate(single.predictor.trees).tolist()
+    assert len(copies) == 1
+
+
 def test_splits_on_categories_are_refused(spark, vectors):
     flags = vectors.selectExpr("label", "array(double(label > 0)) AS cells").withColumn("raw", array_to_vector("cells"))
     indexed = VectorIndexer(inputCol="raw", outputCol="features").fit(flags).transform(flags)
