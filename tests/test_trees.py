@@ -120,6 +120,14 @@ def test_a_deep_forest_is_the_same_however_its_work_is_divided(data, shards, mon
     assert [tree.tolist() for tree in in_five_bands.trees] == [tree.tolist() for tree in in_one_band.trees]
 
 
+def test_cached_blocks_reach_python_in_small_batches_without_changing_the_session(spark, data):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    with BinnedShards(data) as binned:
+        assert binned.blocks.sparkSession.conf.get(setting) == str(2**20) and spark.conf.get(setting) == before
+        assert "InMemoryRelation" in binned.blocks._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_fit_leaves_no_copy_of_its_rows(spark, data):
     folder = Folder(spark, shared_folder(spark))
     before = set(folder.matching("*/*"))
