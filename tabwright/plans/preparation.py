@@ -27,7 +27,6 @@ from tabwright.operators.transforms import (
     standardize,
     target_summary,
 )
-from tabwright.runtime.parallel import cached
 from tabwright.schema import DEFAULT_TARGET, KEY, TARGETS
 from tabwright.sources.outputs import JobOutput
 from tabwright.sources.tables import (
@@ -183,11 +182,12 @@ def cleaned_sets(
 ) -> Iterator[list[TrainingSet]]:
     """Prepare the survivors of the sequential outlier filter for every target with at least two labelled rows.
 
-    All targets share one cached table for the length of the block, so the input is scanned in full only once.
+    The fitted filter is a predicate on the scan. Its survivors are not cached: cached doubles take several times the
+    room of their Parquet files, and every pass would fetch all columns instead of those it needs.
     """
-    with cached(filter_outliers_sequential(load_table(spark, data_dir, TRAIN), TARGETS, strength)) as cleaned:
-        sets = prepare_targets(cleaned, KEY, feature_columns(cleaned), target_columns(cleaned), mode)
-        yield [data for data in sets if data.split.train_rows]
+    cleaned = filter_outliers_sequential(load_table(spark, data_dir, TRAIN), TARGETS, strength)
+    sets = prepare_targets(cleaned, KEY, feature_columns(cleaned), target_columns(cleaned), mode)
+    yield [data for data in sets if data.split.train_rows]
 
 
 def choose_features(train: DataFrame, listed: list[str | None], output: JobOutput, strict: bool = False) -> list[str]:
