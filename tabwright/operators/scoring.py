@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import column, finite, lookup, quote, raw_array
 from tabwright.functions.target import clip_to_safe_range, from_label, to_label
 from tabwright.models.model import Model
+from tabwright.models.network import Network
 from tabwright.operators.ordering import with_places
 from tabwright.operators.preparation import TrainingSet
 from tabwright.operators.selection import require_numeric
@@ -35,11 +36,14 @@ _CATALOG_FIELDS = {
 }
 
 
-def model_outputs(df: DataFrame, models: Sequence[Model], fill_value: float | None = None) -> Column:
+def model_outputs(
+    df: DataFrame, models: Sequence[Model], fill_value: float | None = None, repeatable: bool = True
+) -> Column:
     """An array with each model's output for a row of ``df``, in label space.
 
     Features are bound by their saved names. Cells that are not finite take ``fill_value``, or by default each
-    model's own, so that no row depends on another.
+    model's own, so that no row depends on another. Unless ``repeatable``, networks take a third of the products, and
+    the last digits of a row's output may depend on its place in the batch; that is enough for sums over many rows.
     """
     features = list(dict.fromkeys(name for model in models for name in model.features))
     require_numeric(df, features)
@@ -60,7 +64,8 @@ def model_outputs(df: DataFrame, models: Sequence[Model], fill_value: float | No
         with np.errstate(over="ignore", invalid="ignore"):
             for predictor, places, fill in shared.value:
                 inputs = matrix.take(places, axis=1)
-                outputs.append(predictor.predict(np.where(np.isfinite(inputs), inputs, fill)))
+                options = {"repeatable": repeatable} if isinstance(predictor, Network) else {}
+                outputs.append(predictor.predict(np.where(np.isfinite(inputs), inputs, fill), **options))
         flat = np.column_stack(outputs).ravel()
         return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(outputs), dtype=np.int32), flat)
 
@@ -79,7 +84,11 @@ def score(df: DataFrame, models: Sequence[Model], keep: Sequence[str], fill_valu
 
 
 def score_long(
-    df: DataFrame, models: Sequence[Model], keep: Sequence[str] = (), fill_value: float | None = None
+    df: DataFrame,
+    models: Sequence[Model],
+    keep: Sequence[str] = (),
+    fill_value: float | None = None,
+    repeatable: bool = True,
 ) -> DataFrame:
     """One row per input row and model, for models of any targets.
 
@@ -88,7 +97,8 @@ def score_long(
     model's logarithm is undefined. Models that are too large for one broadcast together get separate scans.
     """
     if len(models) > 1 and _size_of(models) > broadcasts.MAX_BROADCAST_BYTES:
-        return score_long(df, models[::2], keep, fill_value).union(score_long(df, models[1::2], keep, fill_value))
+        first, second = (score_long(df, half, keep, fill_value, repeatable) for half in (models[::2], models[1::2]))
+        return first.union(second)
     targets = [target for target in dict.fromkeys(model.target for model in models) if target in df.columns]
     target_places = [targets.index(model.target) if model.target in targets else -1 for model in models]
     entries = [[dict(zip(_CATALOG_FIELDS, _catalog_entry(model)))] for model in models]
@@ -96,7 +106,7 @@ def score_long(
     outputs = df.select(
         *map(column, keep),
         raw_array(targets).cast("array<double>").alias("_truths"),
-        F.posexplode(model_outputs(df, models, fill_value)).alias("_model", "predicted_normalized"),
+        F.posexplode(model_outputs(df, models, fill_value, repeatable)).alias("_model", "predicted_normalized"),
     ).select(
         "*",
         F.get("_truths", lookup(target_places, "_model", "int")).alias("_truth"),

@@ -269,7 +269,8 @@ def evaluate_saved_networks(spark: SparkSession, data_dir: str, *, model_dir: st
     Gaps take each model's own fill value.
     """
     models = load_bundle(spark, model_dir or data_dir, None, NETWORK_KINDS)
-    scored = scoring.score_long(spread(load_table(spark, data_dir, TRAIN), KEY), models).where("true_original > -1")
+    rows = spread(load_table(spark, data_dir, TRAIN), KEY)
+    scored = scoring.score_long(rows, models, repeatable=False).where("true_original > -1")
     return metrics.per_model(
         scored.withColumn("label", clip_to_safe_range("true_original")),
         models,

@@ -12,7 +12,7 @@ from pytest import approx
 
 from tabwright.plans import delivery_scoring, prediction, ranking
 from tabwright.schema import TARGETS
-from tabwright.sources.bundles import IncompleteBundleError
+from tabwright.sources.bundles import IncompleteBundleError, load_bundle
 from tests.brute_force import KINDS, SavedModel, errors, judged_lines, parsed_files
 from tests.support import assert_same_rows, read_csv_folder, read_json, read_json_folder, replace_tables, rows_of
 
@@ -232,3 +232,12 @@ def test_permutation_importance_is_near_the_mean_over_all_donors(spark, data_dir
         every_pair[:, place] = x[:, place].repeat(n)
         fall = base - errors(np.tile(labels, n), model.output(every_pair))["r2"]
         assert found.score[name] == approx(fall, abs=1e-9 if kind == "linear" else 0.5 / n**0.5)
+
+
+def test_error_sums_of_networks_take_one_product_per_layer(spark, small_dir, monkeypatch):
+    [model] = load_bundle(spark, small_dir, ["x11_mean"], ["network"])
+    # Without its split weights, a network cannot take the threefold products.
+    vars(model.predictor)["_split_weights"] = None
+    monkeypatch.setattr(prediction, "load_bundle", lambda *_: [model])
+    [measured] = prediction.evaluate_saved_networks(spark, small_dir).collect()
+    assert measured.n > 0 and np.isfinite(measured.rmse)
