@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,16 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.aggregates import moments
-from tabwright.functions.columns import column, lookup, quote
+from tabwright.functions.columns import column, lookup, quote, raw_array
 from tabwright.operators.ordering import with_places
 from tabwright.operators.profile import SUMMARY_FIELDS
+from tabwright.operators.quantiles import exact_quantiles
 from tabwright.operators.selection import require_numeric
 from tabwright.operators.series import stack_values
-from tabwright.runtime.small_tables import broadcast_if_small
+from tabwright.runtime.small_tables import broadcast_if_small, fetch, local_frame
 
 MAX_ROWS_SORTED_TOGETHER = 50_000
+MAX_CELLS_SORTED_TOGETHER = 2**19
+GROUPS_PER_SEARCH = 1024
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+_IS_FINITE = "abs(value) < double('inf')"
 
 
 def describe_by(
@@ -57,6 +62,39 @@ def describe_by(
     return summary.select(column(group), lookup(columns, "series", "string").alias(name), "n", *SUMMARY_FIELDS)
 
 
+def pooled_median_by(
+    df: DataFrame, group: str, columns: Sequence[str], max_group_cells: int = MAX_CELLS_SORTED_TOGETHER
+) -> DataFrame:
+    """Each group's exact ``median`` of all finite cells of the columns together. A group without any has no row.
+
+    A group of up to ``max_group_cells`` cells is sorted as one array. The medians of larger ones are narrowed down by
+    ``exact_quantiles``, many groups at a time, so their cells are neither shuffled nor sorted.
+    """
+    require_numeric(df, columns)
+    spark, key_type = df.sparkSession, df.schema[group].dataType.simpleString()
+    rows = df.select(column(group).alias("key"), raw_array(columns).cast("array<double>").alias("cells"))
+    sizes = df.groupBy(column(group).alias("key")).count()
+    large = fetch(sizes.where(F.col("count") * len(columns) > max_group_cells))["key"].to_pylist()
+
+    def joined(keys: Sequence, how: str) -> DataFrame:
+        numbered = local_frame(spark, enumerate(keys), f"series int, listed {key_type}")
+        return rows.join(F.broadcast(numbered), F.expr("key <=> listed"), how)
+
+    found = []
+    for keys in itertools.batched(large, GROUPS_PER_SEARCH):
+        values = joined(keys, "inner").selectExpr("series", "explode_outer(cells) AS value").where(_IS_FINITE)
+        found += zip(keys, exact_quantiles(values, len(keys), [0.5])[:, 0])
+    searched = local_frame(spark, found, f"key {key_type}, median double").where("NOT isnan(median)")
+
+    small = joined(large, "anti") if large else rows
+    ordered = small.groupBy("key").agg(
+        F.expr(f"sort_array(flatten(collect_list(filter(cells, value -> {_IS_FINITE})))) AS cells")
+    )
+    below, above = "get(cells, int((size(cells) - 1) div 2))", "get(cells, int(size(cells) div 2))"
+    medians = ordered.selectExpr("key", f"{below} + ({above} - {below}) * 0.5D AS median").union(searched)
+    return medians.where("median IS NOT NULL").toDF(group, "median")
+
+
 def _summarize(ranked: DataFrame, group: str) -> DataFrame:
     return ranked.groupBy(quote(group), "series").agg(
         *moments("value", "n", "mean", "std", "min_value", "max_value"),

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from tabwright.functions.aggregates import ERROR_FIELDS, errors
 from tabwright.functions.columns import finite_sql
 from tabwright.models.model import CLASSIC_KINDS, Model
-from tabwright.operators.grouped import describe_by
+from tabwright.operators.grouped import pooled_median_by
 from tabwright.operators.metrics import MODEL_KEYS, rank_models
 from tabwright.operators.scoring import SPACES, score_long
-from tabwright.operators.series import stack_values
 from tabwright.plans.ingest import store_samples
 from tabwright.runtime.parallel import concurrently
 from tabwright.runtime.scratch import Scratch
@@ -71,8 +70,7 @@ def _score_lines(lines: DataFrame, models: Sequence[Model], output: JobOutput) -
 
 
 def _filled_by_file(samples: DataFrame) -> DataFrame:
-    cells = stack_values(samples, FEATURES, keep=_LINE).selectExpr("file_name", "struct(line_no, series) cell", "value")
-    medians = describe_by(cells, "file_name", "cell", ["value"]).selectExpr("file_name", "median AS fill_value")
+    medians = pooled_median_by(samples, "file_name", FEATURES).withColumnRenamed("median", "fill_value")
     features = (f"coalesce({finite_sql(name)}, fill_value) AS {name}" for name in FEATURES)
     joined = samples.join(broadcast_if_small(medians), "file_name")
     return joined.selectExpr(*_LINE, KEY, "fill_value", *features, *TARGETS)
