@@ -21,3 +21,19 @@ def test_no_turn_is_read_and_shuffled_again_by_later_passes(data):
             assert seen == [[0, 1], [2, 3], [4, 5]]
             assert all(turn.blocks.storageLevel.useMemory for turn in turns)
     assert not any(turn.blocks.storageLevel.useMemory for turn in turns)
+
+
+def test_passes_over_a_revised_copy_plan_no_query_and_survive_a_lost_cache(spark, data, monkeypatch):
+    revisions = spark.sparkContext.accumulator(0)
+
+    def with_unit_labels(block):
+        revisions.add(1)
+        return block._replace(labels=np.ones_like(block.labels))
+
+    with Shards(data, 3, np.float32, np.float32, "C") as shards, shards.revised(with_unit_labels) as revised:
+        monkeypatch.setattr(type(shards.blocks), "mapInArrow", lambda *_: pytest.fail("A query was planned"))
+        totals = [revised.fold(lambda block: block.labels.sum(), operator.add) for _ in range(2)]
+        assert revisions.value == 3
+        revised.blocks.unpersist(blocking=True)
+        totals.append(revised.fold(lambda block: block.labels.sum(), operator.add))
+    assert totals == [data.split.train_rows] * 3 and revisions.value == 6
