@@ -1,4 +1,6 @@
 import operator
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -37,3 +39,18 @@ def test_passes_over_a_revised_copy_plan_no_query_and_survive_a_lost_cache(spark
         revised.blocks.unpersist(blocking=True)
         totals.append(revised.fold(lambda block: block.labels.sum(), operator.add))
     assert totals == [data.split.train_rows] * 3 and revisions.value == 6
+
+
+def test_the_shuffled_rows_leave_the_disk_once_the_blocks_are_stored(spark, data):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    with Shards(data, 3, np.float32, np.float32, "C") as shards:
+        deadline = time.monotonic() + 5
+        while shuffle_files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert not shuffle_files() - earlier
+        assert shards.fold(lambda block: len(block.labels), operator.add) == data.split.train_rows
