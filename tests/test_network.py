@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from tabwright.models import network_training
 from tabwright.models.fitting import fit_network
 from tabwright.models.network import Learner, Network, network_of
 from tabwright.models.network_training import NetworkSettings, is_finished
@@ -137,3 +138,21 @@ def test_a_checkpoint_of_other_settings_is_refused(data, tmp_path):
     fit_network(data, SMALL, checkpoint_dir=str(tmp_path), stop_after=1)
     with pytest.raises(ValueError, match="other data or settings"):
         fit_network(data, replace(SMALL, rate=0.5), checkpoint_dir=str(tmp_path))
+
+
+def test_an_average_takes_one_task_per_replica_and_no_query(spark, data, monkeypatch):
+    run_epoch, tracker = network_training._run_epoch, spark.sparkContext.statusTracker()
+
+    def watched(*arguments):
+        monkeypatch.setattr(type(data.table), "mapInArrow", lambda *_: pytest.fail("A query was planned"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", "epochs")
+        try:
+            return run_epoch(*arguments)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    monkeypatch.setattr(network_training, "_run_epoch", watched)
+    fit_network(data, replace(SMALL, steps_per_average=3, max_epochs=1))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = [stage for job in tracker.getJobIdsForGroup("epochs") for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [SMALL.replicas] * 6

@@ -54,3 +54,10 @@ def test_the_shuffled_rows_leave_the_disk_once_the_blocks_are_stored(spark, data
             time.sleep(0.1)
         assert not shuffle_files() - earlier
         assert shards.fold(lambda block: len(block.labels), operator.add) == data.split.train_rows
+
+
+def test_a_turn_of_many_shards_is_merged_in_their_order(data):
+    with Shards(data, 17, np.float32, np.float32, "C", turns=2) as stored, stored.revised(lambda b: b) as shards:
+        _, last = shards.by_turn()
+        seen = last.fold_shards(lambda blocks: [block.number[0] for block in blocks], operator.add)
+        assert seen == last.fold(lambda block: [block.number[0]], operator.add) == list(range(17, 34))
