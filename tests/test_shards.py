@@ -61,3 +61,12 @@ def test_a_turn_of_many_shards_is_merged_in_their_order(data):
         _, last = shards.by_turn()
         seen = last.fold_shards(lambda blocks: [block.number[0] for block in blocks], operator.add)
         assert seen == last.fold(lambda block: [block.number[0]], operator.add) == list(range(17, 34))
+
+
+def test_stored_blocks_take_little_more_room_than_the_bits_of_their_cells(spark):
+    cells = np.random.default_rng(4).integers(0, 4, (40, 3000))
+    columns = {f"x{place}": values.astype(float) for place, values in enumerate(cells)}
+    wide = prepare_target(numbers(spark, **columns, y=range(1, 3001)), "id", list(columns), "y")
+    with Shards(wide, 2, np.uint8, np.uint8, "F") as shards:
+        assert shards.blocks.selectExpr("sum(length(block))").first()[0] < 0.4 * cells.size + 16 * 3000
+        assert shards.fold(lambda block: block.inputs.sum() + block.val_inputs.sum(), operator.add) == cells.sum()
