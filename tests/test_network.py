@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -156,3 +157,17 @@ def test_an_average_takes_one_task_per_replica_and_no_query(spark, data, monkeyp
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     stages = [stage for job in tracker.getJobIdsForGroup("epochs") for stage in tracker.getJobInfo(job).stageIds]
     assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [SMALL.replicas] * 6
+
+
+def test_later_batches_allocate_less_than_one_layer_of_activations():
+    widths, draws = (163, 512, 256, 128, 64, 1), np.random.default_rng(0)
+    learner, found = (Learner.initial(widths, seed=1) for _ in range(2))
+    batch = (draws.random((64, 163), np.float32), draws.random(64), 0.3, draws, found.layers)
+    learner.backpropagate(*batch)
+    tracemalloc.start()
+    try:
+        learner.backpropagate(*batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 64 * 512 * 4
