@@ -1,3 +1,4 @@
+import pickle
 import tracemalloc
 from dataclasses import replace
 
@@ -171,3 +172,22 @@ def test_later_batches_allocate_less_than_one_layer_of_activations():
     finally:
         tracemalloc.stop()
     assert peak < 64 * 512 * 4
+
+
+@pytest.fixture
+def broadcast_sizes(monkeypatch) -> list[int]:
+    """The pickled bytes of everything that a training broadcasts."""
+    sizes, broadcast = [], network_training.broadcast_checked
+
+    def measured(spark, value, size):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(spark, value, size)
+
+    monkeypatch.setattr(network_training, "broadcast_checked", measured)
+    return sizes
+
+
+def test_the_weights_under_validation_are_not_sent_again_with_every_average(data, broadcast_sizes):
+    fit_network(data, replace(SMALL, steps_per_average=3, max_epochs=1))
+    state = Learner.initial((3, *SMALL.hidden, 1), SMALL.seed).state
+    assert len(broadcast_sizes) > 3 and max(broadcast_sizes) < 1.1 * state.nbytes
