@@ -191,3 +191,10 @@ def test_the_weights_under_validation_are_not_sent_again_with_every_average(data
     fit_network(data, replace(SMALL, steps_per_average=3, max_epochs=1))
     state = Learner.initial((3, *SMALL.hidden, 1), SMALL.seed).state
     assert len(broadcast_sizes) > 3 and max(broadcast_sizes) < 1.1 * state.nbytes
+
+
+def test_a_pause_validates_all_turns_from_one_broadcast(data, broadcast_sizes):
+    settings = replace(SMALL, steps_per_average=3, max_epochs=2)
+    _, paused = fit_network(data, settings, stop_after=1)
+    assert len(broadcast_sizes) == 3 + 1
+    assert paused.history == fit_network(data, settings)[1].history[:1]
