@@ -1,6 +1,8 @@
 import pickle
 import tracemalloc
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -198,3 +200,71 @@ def test_a_pause_validates_all_turns_from_one_broadcast(data, broadcast_sizes):
     _, paused = fit_network(data, settings, stop_after=1)
     assert len(broadcast_sizes) == 3 + 1
     assert paused.history == fit_network(data, settings)[1].history[:1]
+
+
+class LateHelper:
+    """A helper that keeps the order of its work, but does none until a result is asked for."""
+
+    def __init__(self):
+        self.work, self.results = [], []
+
+    def submit(self, work, *arguments):
+        place = len(self.work)
+        self.work.append(lambda: work(*arguments))
+        return SimpleNamespace(result=lambda: self.result(place))
+
+    def result(self, place: int):
+        while len(self.results) <= place:
+            self.results.append(self.work[len(self.results)]())
+        return self.results[place]
+
+
+@pytest.mark.parametrize("widths", [(163, 512, 256, 128, 64, 1), (5, 7, 3, 1), (5, 7, 1), (5, 1)])
+@pytest.mark.parametrize("rows", [1, 129, 339])
+def test_a_helper_changes_no_number_however_late_it_works(widths, rows):
+    def trained(helper) -> tuple:
+        learner, draws = Learner.initial(widths, seed=1).replica(helper), np.random.default_rng(0)
+        inputs, labels = draws.random((rows, widths[0]), np.float32), draws.random(rows)
+        losses = [learner.train(inputs, labels, 64, 0.01, 0.3, draws) for _ in range(2)]
+        return losses, learner.steps, learner.state.tobytes()
+
+    late = LateHelper()
+    with ThreadPoolExecutor(1) as thread:
+        assert trained(None) == trained(thread) == trained(late)
+    assert len(late.results) == len(late.work) > 0
+
+
+@pytest.mark.parametrize(("idle", "helped"), [(5, False), (6, True)])
+def test_replicas_take_a_second_thread_only_where_cores_are_idle(data, uninterrupted, monkeypatch, idle, helped):
+    def checked(*arguments):
+        assert arguments[-2] is helped
+        return network_training._run_replica(*arguments)
+
+    monkeypatch.setattr(network_training, "_run_replica", checked)
+    monkeypatch.setattr(network_training, "_MIN_HELPED_SIZE", 0)
+    monkeypatch.setattr(network_training, "idle_cores", lambda _: idle)
+    assert fit_network(data, SMALL, stop_after=2)[1].history == uninterrupted[1].history[:2]
+
+
+def test_replicas_carry_no_validation_rows(spark, data, monkeypatch):
+    training_rows, validation_rows = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counted(*arguments):
+        blocks = list(arguments[-1])
+        training_rows.add(sum(len(block.labels) for block in blocks))
+        validation_rows.add(sum(len(block.val_inputs) for block in blocks if block.val_inputs is not None))
+        return network_training._run_replica(*arguments[:-1], iter(blocks))
+
+    monkeypatch.setattr(network_training, "_run_replica", counted)
+    _, result = fit_network(data, replace(SMALL, max_epochs=2))
+    assert (training_rows.value, validation_rows.value) == (2 * data.split.train_rows, 0)
+    assert None not in [epoch.val_r2 for epoch in result.history]
+
+
+def test_a_unit_that_stops_firing_leaves_no_subnormal_moments():
+    learner, draws = Learner.initial((3, 8, 4, 1), seed=1), np.random.default_rng(0)
+    inputs, labels = draws.random((8000, 3), np.float32), draws.random(8000)
+    learner.train(inputs[:80], labels[:80], 8, 0.001, 0.3, draws)
+    learner.layers[0].norm_shift[0] = -100
+    learner.train(inputs, labels, 8, 0.001, 0.3, draws)
+    assert np.abs(learner.state[learner.state != 0]).min() >= np.finfo(np.float32).smallest_normal

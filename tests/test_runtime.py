@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabwright.__main__ import build_parser, jobs
 from tabwright.models.shards import MAX_SHARD_ROWS, in_blocks, shard_count
 from tabwright.runtime.broadcasts import MAX_BROADCAST_BYTES, broadcast_checked
-from tabwright.runtime.parallel import concurrently, spread
+from tabwright.runtime.parallel import concurrently, idle_cores, spread
 from tabwright.runtime.partials import FAN_IN, fold_partitions
 from tabwright.runtime.scratch import Scratch
 from tabwright.runtime.session import shared_folder
@@ -124,3 +124,10 @@ def test_the_command_line_runs_a_job(small_dir, tmp_path):
     repository = Path(__file__).parents[1]
     subprocess.run([sys.executable, "-m", "tabwright", *arguments], cwd=repository, check=True, timeout=300)
     assert read_csv_folder(tmp_path / "split").split.value_counts().nunique() == 1
+
+
+def test_idle_cores_leave_out_the_unfinished_tasks_of_running_stages():
+    stages = {1: SimpleNamespace(numTasks=5, numCompletedTasks=2), 2: SimpleNamespace(numTasks=2, numCompletedTasks=0)}
+    tracker = SimpleNamespace(getActiveStageIds=lambda: [1, 2, 3], getStageInfo=stages.get)
+    context = SimpleNamespace(statusTracker=lambda: tracker, defaultParallelism=12)
+    assert idle_cores(SimpleNamespace(sparkContext=context)) == 7
